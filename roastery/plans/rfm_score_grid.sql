@@ -1,0 +1,2 @@
+SELECT r_score, f_score, m_score, min(segment) AS segment, count(*) AS customers
+FROM rfm_segments GROUP BY r_score, f_score, m_score

@@ -1,0 +1 @@
+SELECT * FROM rfm_segments
