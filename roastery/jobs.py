@@ -14,9 +14,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roastery.plans import marts, star
-from roastery.sources.raw import RawTables
+from roastery.operators import quality, sampling
+from roastery.plans import customer_reports, history, marts, orders, sales_reports, star
+from roastery.sources.raw import RawTables, read_table
 
 # The day after the recorded till history ends (orders run to 2024-12-31).
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -73,3 +75,234 @@ def rfm_score_grid(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS
 def flat_customer_metrics(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, folder)
     return marts.flat_customer_metrics(s["fact_order_details"], s["dim_customer"], as_of)
+
+
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    return flat_order_details(spark, folder)
+
+
+def _metrics(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return flat_customer_metrics(spark, folder, as_of)
+
+
+def fact_key_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fact_key_tests(fact_order_details(spark, folder))
+
+
+# Sales reports
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.daily_revenue(_sales(spark, folder))
+
+
+def order_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.order_volume(_sales(spark, folder))
+
+
+def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.store_performance(_sales(spark, folder))
+
+
+def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.category_breakdown(_sales(spark, folder))
+
+
+def product_mix_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.product_mix_share(_sales(spark, folder))
+
+
+def registered_vs_anonymous(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.registered_vs_anonymous(_sales(spark, folder))
+
+
+# Dashboard filter used for the repeatable run: the first half of 2024, two
+# shops, takeaway orders only.
+FILTER_START, FILTER_END = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+FILTER_STORES = ("Bean There", "Café Ñandú")
+FILTER_ORDER_TYPES = ("Takeaway",)
+
+
+def filtered_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.filtered_daily_revenue(
+        _sales(spark, folder), FILTER_START, FILTER_END, FILTER_STORES, FILTER_ORDER_TYPES
+    )
+
+
+def order_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.order_type_mix(_sales(spark, folder))
+
+
+def monthly_store_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.monthly_store_category_revenue(_sales(spark, folder))
+
+
+def top_products_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.top_products_by_store(_sales(spark, folder), k=3)
+
+
+def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.approx_order_value_percentiles(_sales(spark, folder))
+
+
+def discount_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.discount_cost_by_month(fact_order_details(spark, folder))
+
+
+def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.approx_buyers_by_month(fact_order_details(spark, folder))
+
+
+def sales_by_weekday(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return sales_reports.sales_by_weekday(fact_order_details(spark, folder), star.dim_date(spark, as_of))
+
+
+# Customer reports
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.segment_summary(_metrics(spark, folder))
+
+
+def ltv_by_customer_age(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.ltv_by_customer_age(_metrics(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.repeat_purchase_rate(_metrics(spark, folder))
+
+
+def activity_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.activity_windows(_metrics(spark, folder))
+
+
+def discount_level_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    metrics = marts.flat_customer_metrics(s["fact_order_details"], s["dim_customer"], DEFAULT_AS_OF)
+    return customer_reports.discount_level_breakdown(s["dim_customer"], metrics)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return customer_reports.cohort_retention(s["dim_customer"], s["fact_order_details"])
+
+
+def first_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return customer_reports.first_purchase_lag(s["dim_customer"], s["fact_order_details"])
+
+
+def inter_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.inter_purchase_gaps(fact_order_details(spark, folder))
+
+
+def new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.new_vs_returning_by_month(fact_order_details(spark, folder))
+
+
+# Segment history: migration over the second half of 2024, and every month start.
+MIGRATION_FROM, MIGRATION_TO = dt.date(2024, 7, 1), dt.date(2025, 1, 1)
+HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH = dt.date(2022, 2, 1), dt.date(2025, 1, 1)
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return history.segment_migration(fact_order_details(spark, folder), MIGRATION_FROM, MIGRATION_TO)
+
+
+def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_segment_counts(
+        fact_order_details(spark, folder), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH
+    )
+
+
+# Order-level jobs on the raw tables
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    return orders.basket_size_distribution(raw.orders, raw.order_details)
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    return orders.product_pair_affinity(raw.orders, raw.order_details)
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    return orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers)
+
+
+def till_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    totals = orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers)
+    return orders.till_total_mismatches(raw.orders, totals)
+
+
+def period_order_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.period_order_rates(RawTables.read(spark, folder).orders)
+
+
+def sequential_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.sequential_order_ids(RawTables.read(spark, folder).orders)
+
+
+# Data-quality audits of the raw tables
+
+def raw_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.raw_duplicate_ids(RawTables.read(spark, folder).by_name())
+
+
+def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    return quality.unmatched_references(raw.customers, raw.products, raw.stores, raw.orders, raw.order_details)
+
+
+def discount_level_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.discount_level_parsing(RawTables.read(spark, folder).customers)
+
+
+# Seeded draws over the raw tables
+
+SEED = 42
+# Loyalty levels and their weights for the weighted draw.
+LEVEL_VALUES = ("None", "3%", "5%", "7%", "10%", "15%")
+LEVEL_WEIGHTS = (0.30, 0.20, 0.18, 0.14, 0.11, 0.07)
+DRAW_START, DRAW_END = dt.date(2022, 1, 1), dt.date(2024, 12, 31)
+MATCH_RATE = 0.30
+# Poisson order rates per day: the slow spell and every other day.
+SLOW_RATE, NORMAL_RATE = 3.0, 10.0
+
+
+def assign_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    customers = RawTables.read(spark, folder).customers.select(F.col("CustomerId").alias("customer_id"))
+    drawn = sampling.assign_weighted(customers, "customer_id", LEVEL_VALUES, LEVEL_WEIGHTS, SEED, "level")
+    return drawn.select("customer_id", "u", "value")
+
+
+def assign_date(spark: SparkSession, folder: str) -> DataFrame:
+    ids = RawTables.read(spark, folder).orders.select(F.col("OrderId").alias("order_id")).distinct()
+    return sampling.assign_date(ids, "order_id", DRAW_START, DRAW_END, SEED, "date")
+
+
+def sample_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    ids = raw.orders.select(F.col("OrderId").alias("order_id")).distinct()
+    linked = sampling.sample_foreign_key(
+        ids, "order_id", raw.customers, "CustomerId", MATCH_RATE, SEED, out_col="customer_id"
+    )
+    return linked.select("order_id", F.col("customer_id").cast("bigint").alias("customer_id"))
+
+
+def poisson_counts(spark: SparkSession, folder: str) -> DataFrame:
+    days = RawTables.read(spark, folder).orders.select(F.col("OrderDate").alias("order_date")).distinct()
+    slow = F.col("order_date").between(orders.SLOW_START, orders.SLOW_END)
+    rate = F.when(slow, F.lit(SLOW_RATE)).otherwise(F.lit(NORMAL_RATE))
+    key = F.date_format("order_date", "yyyy-MM-dd")
+    drawn = sampling.poisson_counts(days, key, rate, (SLOW_RATE, NORMAL_RATE), SEED, "poisson")
+    return drawn.select("order_date", "rate", "count")
+
+
+def expand_rows(spark: SparkSession, folder: str) -> DataFrame:
+    lines = RawTables.read(spark, folder).order_details
+    expanded = sampling.expand_rows(lines, "Quantity")
+    return expanded.select(
+        F.col("OrderDetailId").alias("order_detail_id"), F.col("ProductId").alias("product_id"), "unit_no"
+    )

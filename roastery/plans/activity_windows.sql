@@ -1,0 +1,4 @@
+, k AS (SELECT DISTINCT customer_key, days_since_last_order AS d FROM flat_customer_metrics)
+SELECT CAST(w AS INT) AS window_days, count(*) FILTER (WHERE d <= w) AS customers,
+       CAST(count(*) FILTER (WHERE d <= w) AS DOUBLE) / (SELECT count(*) FROM k) AS share
+FROM k, (VALUES (30), (90), (180), (365)) v(w) GROUP BY w

@@ -1,0 +1,8 @@
+, c AS (
+    SELECT product_category, CAST(sum(quantity) AS BIGINT) AS units,
+           CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+    FROM flat_order_details GROUP BY product_category
+)
+SELECT product_category, units, revenue,
+       CASE WHEN sum(revenue) OVER () <> 0 THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) END AS revenue_share
+FROM c

@@ -1,0 +1,11 @@
+, m AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', registration_date) AS DATE) AS cohort_month
+        FROM dim_customer WHERE registration_date IS NOT NULL)
+, a AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+        FROM fact_order_details WHERE customer_key IS NOT NULL)
+, sz AS (SELECT cohort_month, count(*) AS cohort_size FROM m GROUP BY 1)
+SELECT m.cohort_month,
+       CAST((year(a.order_month) - year(m.cohort_month)) * 12 + month(a.order_month) - month(m.cohort_month) AS INT) AS months_since,
+       count(*) AS active_customers, any_value(sz.cohort_size) AS cohort_size,
+       CAST(count(*) AS DOUBLE) / any_value(sz.cohort_size) AS retention
+FROM m JOIN a ON m.customer_key = a.customer_key JOIN sz ON m.cohort_month = sz.cohort_month
+GROUP BY 1, 2

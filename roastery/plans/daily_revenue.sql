@@ -1,0 +1,3 @@
+SELECT order_date, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM flat_order_details GROUP BY order_date

@@ -1,0 +1,5 @@
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, discount_rate, count(*) AS lines,
+       CAST(coalesce(sum(sub_total), 0) AS DECIMAL(38,2)) AS gross,
+       CAST(coalesce(sum(discount_amount), 0) AS DECIMAL(38,6)) AS discount_given,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,6)) AS net
+FROM fact_order_details GROUP BY ALL

@@ -1,0 +1,5 @@
+, lv AS (SELECT DISTINCT level_of_discount, customer_key FROM dim_customer)
+, b AS (SELECT customer_key, sum(ltv) AS l FROM flat_customer_metrics GROUP BY 1)
+SELECT lv.level_of_discount, count(*) AS customers, count(b.customer_key) AS buyers,
+       CAST(coalesce(sum(b.l), 0) AS DECIMAL(38,2)) AS total_ltv
+FROM lv LEFT JOIN b ON lv.customer_key = b.customer_key GROUP BY 1

@@ -1,0 +1,15 @@
+, t AS (SELECT LevelOfDiscount AS raw_level, count(*) AS rows FROM shop_customers GROUP BY 1)
+, p AS (SELECT DISTINCT LevelOfDiscount, level_of_discount
+        FROM shop_customers JOIN dim_customer ON CustomerId = customer_id)
+SELECT raw_level,
+       CASE
+           WHEN lower(regexp_replace(raw_level, '\s', '', 'g')) = 'none' THEN CAST(0 AS DECIMAL(5,4))
+           WHEN regexp_matches(lower(regexp_replace(raw_level, '\s', '', 'g')), '^[0-9]+(\.[0-9]+)?%$')
+           THEN TRY_CAST(CAST(regexp_extract(lower(regexp_replace(raw_level, '\s', '', 'g')), '^([0-9]+(\.[0-9]+)?)%$', 1) AS DECIMAL(38,10)) / 100 AS DECIMAL(5,4))
+       END AS parsed_rate,
+       rows,
+       (CASE
+           WHEN lower(regexp_replace(raw_level, '\s', '', 'g')) = 'none' THEN 1
+           WHEN regexp_matches(lower(regexp_replace(raw_level, '\s', '', 'g')), '^[0-9]+(\.[0-9]+)?%$') THEN 1
+       END) IS NOT NULL AS valid
+FROM t

@@ -1,0 +1,4 @@
+SELECT CASE WHEN order_detail_key IS NULL THEN 'not_null' ELSE 'unique' END AS test, order_detail_key,
+       count(*) AS failing_rows
+FROM fact_order_details GROUP BY order_detail_key
+HAVING order_detail_key IS NULL OR count(*) > 1

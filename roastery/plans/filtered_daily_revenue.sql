@@ -1,0 +1,5 @@
+SELECT order_date, count(DISTINCT order_id) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM flat_order_details
+WHERE order_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+  AND store_name IN ('Bean There', 'Café Ñandú') AND order_type IN ('Takeaway')
+GROUP BY order_date

@@ -1,0 +1,6 @@
+, f AS (SELECT customer_key, min(order_date) AS first_order_date FROM fact_order_details
+        WHERE customer_key IS NOT NULL GROUP BY 1)
+SELECT r.customer_key, r.registration_date, f.first_order_date,
+       CAST(f.first_order_date - r.registration_date AS INT) AS lag_days
+FROM (SELECT DISTINCT customer_key, registration_date FROM dim_customer) r
+JOIN f ON r.customer_key = f.customer_key

@@ -1,0 +1,6 @@
+, d AS (SELECT DISTINCT customer_key, order_date FROM fact_order_details WHERE customer_key IS NOT NULL)
+, g AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap FROM d)
+SELECT customer_key, count(*) AS order_days,
+       CASE WHEN count(*) > 1 THEN CAST(max(order_date) - min(order_date) AS DOUBLE) / (count(*) - 1) END AS mean_gap_days,
+       CAST(max(gap) AS INT) AS max_gap_days
+FROM g GROUP BY 1

@@ -1,0 +1,8 @@
+, b AS (
+    SELECT CAST(floor(customer_age_days / 180) AS BIGINT) AS band, count(*) AS customers,
+           sum(ltv) AS s, count(ltv) AS n
+    FROM flat_customer_metrics GROUP BY 1
+)
+SELECT band, customers,
+       CAST(CASE WHEN n > 0 THEN sign(s) * ((2 * abs(CAST(s * 100 AS HUGEINT)) + n) // (2 * n)) / 100.0 END AS DECIMAL(38,2)) AS avg_ltv
+FROM b

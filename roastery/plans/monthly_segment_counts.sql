@@ -1,0 +1,19 @@
+, months AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2022-02-01', DATE '2025-01-02', INTERVAL 1 MONTH) t(d))
+, prep AS (
+    SELECT a.as_of, f.customer_key, CAST(a.as_of - max(f.order_date) AS INT) AS recency,
+           count(DISTINCT f.order_key) AS frequency, CAST(sum(f.total_amount) AS DECIMAL(38,6)) AS monetary
+    FROM fact_order_details f JOIN months a ON f.order_date < a.as_of
+    WHERE f.customer_key IS NOT NULL GROUP BY 1, 2
+), tiles AS (
+    SELECT as_of, customer_key,
+           ntile(5) OVER (PARTITION BY as_of ORDER BY recency DESC, customer_key) AS r,
+           ntile(5) OVER (PARTITION BY as_of ORDER BY frequency, customer_key) AS f,
+           ntile(5) OVER (PARTITION BY as_of ORDER BY monetary NULLS FIRST, customer_key) AS m
+    FROM prep
+)
+SELECT as_of, CASE
+        WHEN r > 4 AND f > 4 AND m > 4 THEN 'Champions' WHEN r <= 3 AND f <= 3 AND m >= 4 THEN 'Big Spenders'
+        WHEN r >= 3 AND f >= 4 AND m >= 3 THEN 'Loyal' WHEN r >= 4 AND f <= 3 THEN 'New Customers'
+        WHEN r <= 2 AND f >= 4 THEN 'At Risk' WHEN r = 1 AND f = 1 AND m = 1 THEN 'Churned' ELSE 'Other' END AS segment,
+       count(*) AS customers
+FROM tiles GROUP BY 1, 2

@@ -1,0 +1,4 @@
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, store_name, product_category,
+       count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM flat_order_details GROUP BY ALL

@@ -1,0 +1,10 @@
+, l AS (SELECT customer_key, order_key, CAST(date_trunc('month', order_date) AS DATE) AS month FROM fact_order_details)
+, bm AS (SELECT DISTINCT customer_key, month FROM l WHERE customer_key IS NOT NULL)
+, fm AS (SELECT customer_key, min(month) AS first_month FROM bm GROUP BY 1)
+, b AS (SELECT bm.month, count(*) FILTER (WHERE bm.month = fm.first_month) AS n,
+               count(*) FILTER (WHERE bm.month > fm.first_month) AS r
+        FROM bm JOIN fm USING (customer_key) GROUP BY 1)
+, an AS (SELECT month, count(DISTINCT order_key) AS a FROM l WHERE customer_key IS NULL GROUP BY 1)
+SELECT m.month, CAST(coalesce(b.n, 0) AS BIGINT) AS new_customers, CAST(coalesce(b.r, 0) AS BIGINT) AS returning_customers,
+       CAST(coalesce(an.a, 0) AS BIGINT) AS anonymous_orders
+FROM (SELECT DISTINCT month FROM l) m LEFT JOIN b ON m.month = b.month LEFT JOIN an ON m.month = an.month

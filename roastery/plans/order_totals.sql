@@ -1,0 +1,12 @@
+, l AS (SELECT DISTINCT * FROM shop_order_details)
+, ls AS (SELECT l.OrderId, sum(coalesce(l.Quantity * p.Price, 0)) AS s
+         FROM l LEFT JOIN shop_products p ON l.ProductId = p.ProductId GROUP BY 1)
+, r AS (SELECT customer_id, max(level_of_discount) AS rate FROM dim_customer GROUP BY 1)
+, h AS (SELECT OrderId, max(CustomerId) AS CustomerId FROM shop_orders GROUP BY 1)
+, x AS (SELECT h.OrderId AS order_id, CAST(coalesce(ls.s, 0) AS DECIMAL(18,2)) AS sub_total,
+               CAST(coalesce(r.rate, 0) AS DECIMAL(5,4)) AS rate
+        FROM h LEFT JOIN ls ON h.OrderId = ls.OrderId LEFT JOIN r ON h.CustomerId = r.customer_id)
+SELECT order_id, sub_total, CAST(round(sub_total * rate, 2) AS DECIMAL(18,2)) AS discount_amount,
+       CAST(sub_total - CAST(round(sub_total * rate, 2) AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS total_amount,
+       rate > 0 AS discount_applied
+FROM x

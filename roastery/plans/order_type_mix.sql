@@ -1,0 +1,5 @@
+, t AS (SELECT DISTINCT store_name, order_type, order_id FROM flat_order_details WHERE order_id IS NOT NULL)
+SELECT a.store_name, a.order_type, a.orders, CAST(a.orders AS DOUBLE) / b.n AS share
+FROM (SELECT store_name, order_type, count(*) AS orders FROM t GROUP BY ALL) a
+JOIN (SELECT store_name, count(DISTINCT order_id) AS n FROM t GROUP BY ALL) b
+  ON a.store_name IS NOT DISTINCT FROM b.store_name

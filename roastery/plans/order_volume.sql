@@ -1,0 +1,6 @@
+, pairs AS (SELECT DISTINCT order_date, order_id FROM flat_order_details WHERE order_id IS NOT NULL)
+SELECT 'day' AS grain, order_date AS period_start, count(DISTINCT order_id) AS orders FROM pairs GROUP BY 2
+UNION ALL
+SELECT 'week', CAST(date_trunc('week', order_date) AS DATE), count(DISTINCT order_id) FROM pairs GROUP BY 2
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', order_date) AS DATE), count(DISTINCT order_id) FROM pairs GROUP BY 2

@@ -1,0 +1,3 @@
+SELECT product_mix_type, count(DISTINCT order_id) AS orders,
+       CAST(count(DISTINCT order_id) AS DOUBLE) / (SELECT count(DISTINCT order_id) FROM flat_order_details) AS order_share
+FROM flat_order_details GROUP BY product_mix_type

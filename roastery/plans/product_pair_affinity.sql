@@ -1,0 +1,9 @@
+, b AS (SELECT DISTINCT OrderId, ProductId FROM shop_order_details WHERE OrderId IN (SELECT OrderId FROM shop_orders))
+, n AS (SELECT CAST(count(DISTINCT OrderId) AS DOUBLE) AS n FROM b)
+, p AS (SELECT ProductId, count(*) AS baskets FROM b GROUP BY 1)
+, t AS (SELECT x.ProductId AS product_a, y.ProductId AS product_b, count(*) AS together
+        FROM b x JOIN b y ON x.OrderId = y.OrderId AND x.ProductId < y.ProductId GROUP BY 1, 2)
+SELECT t.product_a, t.product_b, t.together, pa.baskets AS baskets_a, pb.baskets AS baskets_b,
+       t.together / n.n AS support, CAST(t.together AS DOUBLE) / pa.baskets AS confidence,
+       (t.together / n.n) / ((pa.baskets / n.n) * (pb.baskets / n.n)) AS lift
+FROM t JOIN p pa ON t.product_a = pa.ProductId JOIN p pb ON t.product_b = pb.ProductId, n

@@ -1,0 +1,10 @@
+, s AS (
+    SELECT customer_id IS NOT NULL AS is_registered, count(DISTINCT order_id) AS orders,
+           CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+    FROM flat_order_details GROUP BY 1
+)
+SELECT is_registered, orders, revenue,
+       CAST(CASE WHEN orders > 0 THEN
+           sign(revenue) * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) + orders) // (2 * orders)) / 100.0 END
+           AS DECIMAL(38,2)) AS aov
+FROM s

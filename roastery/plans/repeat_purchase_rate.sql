@@ -1,0 +1,4 @@
+, k AS (SELECT DISTINCT customer_key, orders_all_time FROM flat_customer_metrics)
+SELECT count(*) AS buyers, count(*) FILTER (WHERE orders_all_time > 1) AS repeat_buyers,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE orders_all_time > 1) AS DOUBLE) / count(*) END AS repeat_rate
+FROM k

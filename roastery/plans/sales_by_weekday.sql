@@ -1,0 +1,5 @@
+SELECT dayname(order_date) AS day_name, dayname(order_date) IN ('Saturday', 'Sunday') AS is_weekend,
+       count(DISTINCT order_key) AS orders, CAST(round(sum(total_amount), 2) AS DECIMAL(38,2)) AS revenue
+FROM fact_order_details
+WHERE order_date BETWEEN DATE '2022-01-01' AND DATE '2025-01-01'
+GROUP BY ALL

@@ -1,0 +1,4 @@
+SELECT segment, count(DISTINCT customer_key) AS customers,
+       CAST(count(DISTINCT customer_key) AS DOUBLE) / (SELECT count(DISTINCT customer_key) FROM flat_customer_metrics) AS customer_share,
+       CAST(sum(ltv) AS DECIMAL(38,2)) AS total_ltv
+FROM flat_customer_metrics GROUP BY segment

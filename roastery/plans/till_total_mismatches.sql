@@ -1,0 +1,23 @@
+, l AS (SELECT DISTINCT * FROM shop_order_details)
+, ls AS (SELECT l.OrderId, sum(coalesce(l.Quantity * p.Price, 0)) AS s
+         FROM l LEFT JOIN shop_products p ON l.ProductId = p.ProductId GROUP BY 1)
+, r AS (SELECT customer_id, max(level_of_discount) AS rate FROM dim_customer GROUP BY 1)
+, h AS (SELECT OrderId, max(CustomerId) AS CustomerId FROM shop_orders GROUP BY 1)
+, x AS (SELECT h.OrderId AS order_id, CAST(coalesce(ls.s, 0) AS DECIMAL(18,2)) AS sub_total,
+               CAST(coalesce(r.rate, 0) AS DECIMAL(5,4)) AS rate
+        FROM h LEFT JOIN ls ON h.OrderId = ls.OrderId LEFT JOIN r ON h.CustomerId = r.customer_id)
+, t AS (SELECT order_id, sub_total, CAST(round(sub_total * rate, 2) AS DECIMAL(18,2)) AS discount_amount,
+               CAST(sub_total - CAST(round(sub_total * rate, 2) AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS total_amount,
+               rate > 0 AS discount_applied FROM x)
+, o AS (SELECT DISTINCT OrderId, OrderDate, SubTotal, DiscountAmount, TotalAmount, DiscountApplied FROM shop_orders)
+SELECT o.OrderId AS order_id, o.OrderDate AS order_date, o.SubTotal AS recorded_sub_total,
+       t.sub_total AS computed_sub_total, o.TotalAmount AS recorded_total_amount,
+       t.total_amount AS computed_total_amount,
+       concat_ws(',',
+           CASE WHEN o.SubTotal IS DISTINCT FROM t.sub_total THEN 'sub_total' END,
+           CASE WHEN o.DiscountAmount IS DISTINCT FROM t.discount_amount THEN 'discount_amount' END,
+           CASE WHEN o.TotalAmount IS DISTINCT FROM t.total_amount THEN 'total_amount' END,
+           CASE WHEN o.DiscountApplied IS DISTINCT FROM t.discount_applied THEN 'discount_applied' END) AS mismatch
+FROM o JOIN t ON o.OrderId = t.order_id
+WHERE o.SubTotal IS DISTINCT FROM t.sub_total OR o.DiscountAmount IS DISTINCT FROM t.discount_amount
+   OR o.TotalAmount IS DISTINCT FROM t.total_amount OR o.DiscountApplied IS DISTINCT FROM t.discount_applied

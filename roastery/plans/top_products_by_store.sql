@@ -1,0 +1,7 @@
+, t AS (
+    SELECT store_name, product_name, CAST(sum(coalesce(total_amount, 0)) AS DECIMAL(38,2)) AS revenue
+    FROM flat_order_details WHERE product_name IS NOT NULL GROUP BY ALL
+)
+SELECT store_name, rank, product_name, revenue FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY store_name ORDER BY revenue DESC, product_name COLLATE "C") AS INT) AS rank FROM t
+) WHERE rank <= 3
