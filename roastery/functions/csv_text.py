@@ -43,7 +43,7 @@ def integer_problem(field: Column, type_: str) -> Column:
 
 
 def date_problem(field: Column) -> Column:
-    fits = field.rlike(DATE_PATTERN) & F.try_to_date(field, F.lit("yyyy-MM-dd")).isNotNull()
+    fits = field.rlike(DATE_PATTERN) & F.try_to_date(field, "yyyy-MM-dd").isNotNull()
     return F.when(~fits, F.lit("bad_date"))
 
 

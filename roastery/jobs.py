@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import quality, sampling
-from roastery.plans import customer_reports, history, marts, orders, sales_reports, star
+from roastery.plans import customer_reports, deliveries, history, marts, orders, sales_reports, star, warehouse
+from roastery.session import scratch_path
 from roastery.sources.raw import RawTables, read_table
+from roastery.sources.store import TableStore
+from roastery.streaming import ingest
 
 # The day after the recorded till history ends (orders run to 2024-12-31).
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -306,3 +309,101 @@ def expand_rows(spark: SparkSession, folder: str) -> DataFrame:
     return expanded.select(
         F.col("OrderDetailId").alias("order_detail_id"), F.col("ProductId").alias("product_id"), "unit_no"
     )
+
+
+# Deliveries of CSV files
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "csv_landing")
+
+
+def _store(spark: SparkSession, folder: str, purpose: str) -> TableStore:
+    """A fresh table store in the shared checkpoint folder, seeded by ``folder``."""
+    return TableStore(spark, scratch_path(spark, purpose), base=folder)
+
+
+def ingest_csv_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.ingest_csv_batches(_landing(spark, folder), _store(spark, folder, "ingest"))
+
+
+def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.rejected_csv_lines(_landing(spark, folder))
+
+
+def delivery_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_freshness(_landing(spark, folder))
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.repeated_deliveries(_landing(spark, folder))
+
+
+def _upsert_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    store = _store(spark, folder, f"upsert-{table}")
+    merged = deliveries.upsert(store.read(table), _landing(spark, folder), table)
+    store.write(table, merged)
+    return store.read(table)
+
+
+def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_job(spark, folder, "shop_orders")
+
+
+def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_job(spark, folder, "shop_customers")
+
+
+def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_job(spark, folder, "shop_order_details")
+
+
+def first_delivery(landing: DataFrame) -> int:
+    """The id of the earliest delivery, by arrival time and then id."""
+    row = landing.groupBy("batch_id").agg(F.min("delivered_at").alias("at")).orderBy("at", "batch_id").first()
+    return int(row["batch_id"])
+
+
+def load_csv_delivery(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    landing = _landing(spark, folder)
+    chosen = first_delivery(landing) if batch_id is None else batch_id
+    return deliveries.load_csv_delivery(landing, chosen, _store(spark, folder, "load"))
+
+
+# Warehouse jobs
+
+def refresh_warehouse(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return warehouse.refresh_warehouse(RawTables.read(spark, folder), _store(spark, folder, "warehouse"), as_of)
+
+
+def daily_incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Build from the recorded tables, then apply every delivery incrementally."""
+    recorded = RawTables.read(spark, folder)
+    store = _store(spark, folder, "incremental")
+    warehouse.refresh_warehouse(recorded, store, as_of)
+    return warehouse.daily_incremental_refresh(recorded, _landing(spark, folder), store, as_of)
+
+
+def export_csv(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    store = _store(spark, folder, "export")
+    warehouse.refresh_warehouse(RawTables.read(spark, folder), store, as_of)
+    return warehouse.export_csv(store, scratch_path(spark, "csv-export"))
+
+
+# Streaming jobs: the landing table of ``folder`` is read as a file stream.
+
+def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    recorded = RawTables.read(spark, folder)
+    store = _store(spark, folder, "stream-ingest")
+    stream = ingest.landing_stream(spark, folder, file_glob="csv_landing.parquet")
+    query = ingest.start_ingest(stream, store, recorded, scratch_path(spark, "stream-ingest-progress"))
+    query.awaitTermination()
+    return store.read("shop_orders")
+
+
+def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    products = RawTables.read(spark, folder).products
+    store = _store(spark, folder, "stream-board")
+    stream = ingest.landing_stream(spark, folder, file_glob="csv_landing.parquet")
+    query = ingest.start_sales_board(stream, store, products, scratch_path(spark, "stream-board-progress"))
+    query.awaitTermination()
+    return store.read(ingest.BOARD_TABLE)
