@@ -175,14 +175,14 @@ def daily_incremental_refresh(
     fresh_fact = star.fact_order_details(
         touched_orders, touched_lines, customers_dim, products_dim, stores_dim, orders_dim
     )
-    kept_fact = store.read("fact_order_details").join(touched_keys, "order_key", "left_anti")
+    previous_fact = store.read("fact_order_details")
+    kept_fact = previous_fact.join(touched_keys, "order_key", "left_anti").select(*previous_fact.columns)
     store.write("fact_order_details", kept_fact.unionByName(fresh_fact))
     _store_key_tests(store)
 
     fact = store.read("fact_order_details")
-    fresh_sales = marts.flat_order_details(
-        fact.join(touched_keys, "order_key", "left_semi"), customers_dim, orders_dim, products_dim, stores_dim
-    )
+    touched_fact = fact.join(touched_keys, "order_key", "left_semi").select(*fact.columns)
+    fresh_sales = marts.flat_order_details(touched_fact, customers_dim, orders_dim, products_dim, stores_dim)
     kept_sales = store.read("flat_order_details").join(
         touched_keys.select(F.col("order_key").alias("_k")),
         surrogate_key("order_id") == F.col("_k"),
@@ -238,6 +238,8 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
             .option("quote", '"')
             .option("escape", '"')
             .option("quoteAll", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")
             .option("emptyValue", '""')
             .option("dateFormat", "yyyy-MM-dd")
@@ -256,6 +258,11 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
     return out
 
 
+# Read-side NULL marker: a control character that never occurs in the data,
+# so that only an unquoted empty field reads as NULL and ``""`` stays empty text.
+_READ_NULL_MARKER = "\u0001"
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``export_csv`` back with the table's schema."""
     return (
@@ -263,8 +270,9 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _READ_NULL_MARKER)
         .option("dateFormat", "yyyy-MM-dd")
         .option("multiLine", True)
         .option("mode", "FAILFAST")
