@@ -1,11 +1,14 @@
 """Joins of a large table against a dimension.
 
 Two hazards shape these helpers.  Broadcasting is only safe for a side whose
-size has been checked, so ``fits_broadcast`` counts at most ``limit + 1`` rows
-of the dimension before choosing a broadcast.  And in a shuffled left join all
-rows with a NULL key hash to one task: most orders are anonymous, so those
-rows get a spread-out salt that can never match and the join stays balanced.
-Hot non-NULL keys (a few heavy buyers) are split by adaptive execution's skew
+size is known to be small: the join is left to Spark, which broadcasts a side
+whose statistics are under ``spark.sql.autoBroadcastJoinThreshold`` when it
+plans, and adaptive execution turns a sort-merge join into a broadcast once
+the shuffle has measured a side as small.  ``fits_broadcast`` is the explicit
+check for a side without statistics.  And in a shuffled left join all rows
+with a NULL key hash to one task: most orders are anonymous, so those rows
+get a spread-out salt that can never match and the join stays balanced.  Hot
+non-NULL keys (a few heavy buyers) are split by adaptive execution's skew
 join, which ``local_session`` and any cluster config should leave enabled.
 """
 
@@ -30,7 +33,6 @@ def left_lookup(
     dim: DataFrame,
     key: str,
     dim_key: str | None = None,
-    limit: int = DEFAULT_BROADCAST_ROWS,
     salt_from: str | None = None,
     salt_nulls: bool = True,
 ) -> DataFrame:
@@ -38,10 +40,10 @@ def left_lookup(
 
     ``dim`` keeps its join column under ``dim_key`` only if that differs from
     ``key``; the result has ``df``'s columns followed by ``dim``'s other
-    columns.  A small dimension is broadcast; otherwise NULL keys are salted
-    by a hash of ``salt_from`` (a well-spread column of ``df``) so that they
-    do not pile up in one task.  Pass ``salt_nulls=False`` when the key is
-    never NULL, so that the join keeps an existing partitioning on ``key``.
+    columns.  NULL keys are salted by a hash of ``salt_from`` (a well-spread
+    column of ``df``) so that they do not pile up in one task if the join is
+    shuffled.  Pass ``salt_nulls=False`` when the key is never NULL, so that
+    the join keeps an existing partitioning on ``key``.
     """
     dim_key = dim_key or key
     dim_cols = [c for c in dim.columns if c != dim_key]
@@ -54,8 +56,6 @@ def left_lookup(
         )
 
     on = F.col(f"_lk_l.`{key}`") == F.col(f"_lk_r.`{dim_key}`")
-    if fits_broadcast(dim, limit):
-        return out(left.join(F.broadcast(right), on, "left"))
     if not salt_nulls:
         return out(left.join(right, on, "left"))
     salt_source = F.col(salt_from) if salt_from else F.monotonically_increasing_id()

@@ -2,11 +2,14 @@
 
 An un-partitioned ``Window.orderBy`` moves every row into one task.  Here rows
 are range-partitioned on the full sort key, sorted inside each partition and
-written to a reliable checkpoint (range bounds are sampled, so the layout must
-be pinned before it is counted).  Each partition then counts its rows per
-group; the running offsets of that small table, added to a row's position
-inside its partition, give its exact zero-based rank.  Ties never pile up in
-one task because the sort key always ends in a unique column.
+written once as Parquet to a fresh folder under the shared checkpoint folder
+(range bounds are sampled, so the layout must be pinned before it is
+counted).  Reading it back, each row knows its file and its position in that
+file (``_metadata.row_index``); files are named by task, so their order is
+the range order.  Counting rows per (file, group) gives a small table whose
+running offsets, added to a row's position, are its exact zero-based rank.
+Ties never pile up in one task because the sort key always ends in a unique
+column, and the written table survives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -16,12 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.operators.lookup import fits_broadcast
-from roastery.session import checkpoint_dir, shuffle_partitions
-
-# monotonically_increasing_id puts the partition index above bit 33.
-_PARTITION_SHIFT = 33
-_ROW_MASK = (1 << _PARTITION_SHIFT) - 1
+from roastery.session import scratch_path, shuffle_partitions
 
 
 def _idiv(a: Column, b: Column) -> Column:
@@ -44,35 +42,36 @@ def rank_rows(
     total and the result does not depend on the partitioning.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n_parts = partitions or shuffle_partitions(spark)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
-    pinned = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    numbered = pinned.withColumn("_part", F.shiftright(mid, _PARTITION_SHIFT)).withColumn(
-        "_pos", mid.bitwiseAND(F.lit(_ROW_MASK))
+    pinned_at = scratch_path(spark, "ranking")
+    df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys).write.parquet(pinned_at)
+    numbered = (
+        spark.read.schema(df.schema)
+        .parquet(pinned_at)
+        .withColumn("_file", F.col("_metadata.file_name"))
+        .withColumn("_pos", F.col("_metadata.row_index"))
     )
     gcols = list(group_cols)
-    runs = numbered.groupBy("_part", *gcols).agg(
+    runs = numbered.groupBy("_file", *gcols).agg(
         F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_run_n")
     )
     by_group = Window.partitionBy(*[F.col(g) for g in gcols]) if gcols else Window.partitionBy(F.lit(0))
     runs = runs.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_run_n").over(by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_run_n").over(by_group.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).withColumn(size_col, F.sum("_run_n").over(by_group))
     runs = runs.select(
-        F.col("_part").alias("_r_part"),
+        F.col("_file").alias("_r_file"),
         *[F.col(g).alias(f"_r_{g}") for g in gcols],
         "_first_pos",
         "_offset",
         F.col(size_col).alias("_r_size"),
     )
-    runs = F.broadcast(runs) if fits_broadcast(runs) else runs
-    cond = [F.col("_part") == F.col("_r_part")] + [F.col(g).eqNullSafe(F.col(f"_r_{g}")) for g in gcols]
+    cond = [F.col("_file") == F.col("_r_file")] + [F.col(g).eqNullSafe(F.col(f"_r_{g}")) for g in gcols]
     joined = numbered.join(runs, cond, "inner")
     return joined.select(
         *[F.col(c) for c in df.columns],

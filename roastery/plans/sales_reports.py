@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from roastery.functions.dates import month_start, week_start
 from roastery.functions.money import round_money, rounded_ratio
-from roastery.operators.lookup import fits_broadcast
 
 REVENUE = "decimal(38,2)"
 
@@ -222,7 +221,6 @@ def approx_buyers_by_month(fact: DataFrame, rsd: float = BUYERS_RSD) -> DataFram
 def sales_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders and revenue per weekday from the fact matched to the calendar."""
     days = calendar.select(F.col("date").alias("order_date"), "day_name", "is_weekend")
-    days = F.broadcast(days) if fits_broadcast(days) else days
     matched = fact.join(days, "order_date", "inner")
     return matched.groupBy("day_name", "is_weekend").agg(
         F.countDistinct("order_key").cast("bigint").alias("orders"),

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roastery.operators.lookup import fits_broadcast
 from roastery.plans import deliveries
 from roastery.plans.warehouse import merged_raw
 from roastery.sources import landing as parser
@@ -93,7 +92,7 @@ def daily_store_revenue(landing: DataFrame, products: DataFrame) -> DataFrame:
         deliveries.delivered_rows(landing, "shop_order_details"), "shop_order_details"
     )
     prices = products.select("ProductId", "Price")
-    priced = lines.join(F.broadcast(prices) if fits_broadcast(prices) else prices, "ProductId", "left")
+    priced = lines.join(prices, "ProductId", "left")
     joined = priced.select("OrderId", "Quantity", "Price").join(
         headers.select("OrderId", F.col("OrderDate").alias("order_date"), F.col("StoreId").alias("store_id")),
         "OrderId",
