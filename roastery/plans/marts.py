@@ -3,8 +3,8 @@
 ``flat_order_details`` widens every fact line with its dimensions and its
 order's basket label; ``flat_customer_metrics`` gives every registered buyer
 activity, lifetime value and RFM scores.  The customer mart is computed from
-one per-customer aggregate of the fact: the three groupings of the warehouse
-model collapse into one, and lifetime value per registration record is the
+one per-customer aggregate of the fact rather than one grouping per
+measure, and lifetime value per registration record is the
 customer's total times the number of matching customer rows, which equals the
 sum over the (line, customer row) pairs without ever forming them.
 """
@@ -106,8 +106,9 @@ def flat_order_details(
     The basket label is an aggregate over the order's lines joined back to
     each line; here it is a window over ``order_key``, which shares its hash
     partitioning with the ``dim_order`` join that follows, so the fact is
-    shuffled once for both.  Product and store lookups are broadcast after a
-    size check; the customer lookup salts the many anonymous lines.
+    shuffled once for both.  Product and store lookups are small and Spark
+    broadcasts them by size; the customer lookup salts the many anonymous
+    lines so a shuffled join stays balanced.
     """
     with_product = left_lookup(
         fact,

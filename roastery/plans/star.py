@@ -1,9 +1,9 @@
 """The star schema: four dimensions, the calendar and the line-level sales fact.
 
 Dimensions are plain projections of the raw tables with an MD5 surrogate key.
-Nothing is deduplicated: a repeated raw row stays repeated, and the fact
-multiplies through every matching row, exactly as the warehouse models do.
-The data-quality checks in ``roastery.operators.quality`` are what flag it.
+Nothing is deduplicated: a repeated raw row stays repeated and the fact
+multiplies through every matching row, so a repeated id shows up as
+repeated lines where the checks in ``roastery.operators.quality`` flag it.
 """
 
 from __future__ import annotations

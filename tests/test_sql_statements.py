@@ -5,17 +5,17 @@ from __future__ import annotations
 import pytest
 
 from roastery import jobs
-from roastery.plans import reference_sql
+from roastery.plans import sql_statements
 from tests.oracle import assert_matches
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql.available())
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+@pytest.mark.parametrize("name", sql_statements.available())
+def test_query_matches_its_sql_statement(spark, data_root, name, folder):
     path = data_root / folder
     if not path.exists():
         pytest.skip(f"no {folder} tables")
     df = getattr(jobs, name)(spark, str(path))
-    assert_matches(df, path, reference_sql.statement(name))
+    assert_matches(df, path, sql_statements.statement(name))
