@@ -1,15 +1,17 @@
 """Joins of a large table against a dimension.
 
 Two hazards shape these helpers.  Broadcasting is only safe for a side whose
-size is known to be small: the join is left to Spark, which broadcasts a side
-whose statistics are under ``spark.sql.autoBroadcastJoinThreshold`` when it
-plans, and adaptive execution turns a sort-merge join into a broadcast once
-the shuffle has measured a side as small.  ``fits_broadcast`` is the explicit
-check for a side without statistics.  And in a shuffled left join all rows
-with a NULL key hash to one task: most orders are anonymous, so those rows
-get a spread-out salt that can never match and the join stays balanced.  Hot
-non-NULL keys (a few heavy buyers) are split by adaptive execution's skew
-join, which ``local_session`` and any cluster config should leave enabled.
+size is known to be small, so a dimension is broadcast only when the
+optimizer's size estimate for it is under
+``spark.sql.autoBroadcastJoinThreshold`` (no job is run to find out);
+adaptive execution can still turn a shuffled join into a broadcast once it
+has measured a side.  And in a shuffled left join all rows with a NULL key
+hash to one task: most orders are anonymous, so NULL-key rows are routed
+around the join and added back with empty dimension columns.  The two
+branches filter on complementary conditions that Spark pushes down to the
+scans, so no row is joined twice.  Hot non-NULL keys (a few heavy buyers)
+are split by adaptive execution's skew join, which ``local_session`` and any
+cluster config should leave enabled.
 """
 
 from __future__ import annotations
@@ -17,54 +19,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast.
+# Largest dimension, in rows, that ``fits_broadcast`` accepts.
 DEFAULT_BROADCAST_ROWS = 200_000
-# Number of tasks that NULL-key rows are spread over in a shuffled join.
-NULL_SALT_BUCKETS = 64
 
 
 def fits_broadcast(dim: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``limit`` rows (reads at most limit+1)."""
+    """True when ``dim`` has at most ``limit`` rows (runs a job reading at most limit+1)."""
     return dim.limit(limit + 1).count() <= limit
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """True when the size estimate is under the session's broadcast threshold."""
+    limit = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("b"))
+    return 0 <= estimated_bytes(df) <= limit if limit >= 0 else False
+
+
 def left_lookup(
     df: DataFrame,
     dim: DataFrame,
     key: str,
     dim_key: str | None = None,
-    salt_from: str | None = None,
-    salt_nulls: bool = True,
+    nulls_possible: bool = True,
 ) -> DataFrame:
     """Left join ``df.key = dim.dim_key``, keeping every row of ``df``.
 
-    ``dim`` keeps its join column under ``dim_key`` only if that differs from
-    ``key``; the result has ``df``'s columns followed by ``dim``'s other
-    columns.  NULL keys are salted by a hash of ``salt_from`` (a well-spread
-    column of ``df``) so that they do not pile up in one task if the join is
-    shuffled.  Pass ``salt_nulls=False`` when the key is never NULL, so that
-    the join keeps an existing partitioning on ``key``.
+    The result has ``df``'s columns followed by ``dim``'s other columns.  A
+    dimension estimated small is broadcast.  Otherwise, when ``key`` can be
+    NULL, those rows skip the shuffle.  Pass ``nulls_possible=False`` when the
+    key is never NULL, so the join keeps an existing partitioning on ``key``.
     """
     dim_key = dim_key or key
     dim_cols = [c for c in dim.columns if c != dim_key]
-    left, right = df.alias("_lk_l"), dim.alias("_lk_r")
+    dim_types = {f.name: f.dataType for f in dim.schema.fields}
 
-    def out(joined: DataFrame) -> DataFrame:
-        return joined.select(
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = left.alias("_lk_l"), right.alias("_lk_r")
+        on = F.col(f"_lk_l.`{key}`") == F.col(f"_lk_r.`{dim_key}`")
+        out = l.join(r, on, "left")
+        return out.select(
             *[F.col(f"_lk_l.`{c}`").alias(c) for c in df.columns],
             *[F.col(f"_lk_r.`{c}`").alias(c) for c in dim_cols],
         )
 
-    on = F.col(f"_lk_l.`{key}`") == F.col(f"_lk_r.`{dim_key}`")
-    if not salt_nulls:
-        return out(left.join(right, on, "left"))
-    salt_source = F.col(salt_from) if salt_from else F.monotonically_increasing_id()
-    left = df.withColumn(
-        "_null_salt",
-        F.when(F.col(key).isNull(), F.pmod(F.xxhash64(salt_source), F.lit(NULL_SALT_BUCKETS)) + 1)
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).alias("_lk_l")
-    right = dim.withColumn("_null_salt", F.lit(0)).alias("_lk_r")
-    on = on & (F.col("_lk_l._null_salt") == F.col("_lk_r._null_salt"))
-    return out(left.join(right, on, "left"))
+    if is_small(dim):
+        return joined(df, F.broadcast(dim))
+    if not nulls_possible:
+        return joined(df, dim)
+    matched = joined(df.where(F.col(key).isNotNull()), dim)
+    unmatched = df.where(F.col(key).isNull()).select(
+        *df.columns, *[F.lit(None).cast(dim_types[c]).alias(c) for c in dim_cols]
+    )
+    return matched.unionByName(unmatched)

@@ -76,7 +76,7 @@ def sample_foreign_key(
     Targets are numbered 1..m by ``target_key`` with the distributed
     sequence operator; a row keeps a link when u1 < ``match_rate`` and then
     takes the target numbered floor(u2 * m) + 1.  The join on that number is a
-    plain hash join, and the unlinked rows are salted so they do not gather.
+    plain hash join, and the unlinked rows skip it so they do not gather.
     """
     numbered = sequence_numbers(
         targets.select(F.col(target_key).alias("_target")).distinct(), [F.col("_target").asc()], seq_col="_pick"
@@ -86,7 +86,7 @@ def sample_foreign_key(
     u_pick = uniform(seed, "pick", key_text(key))
     pick = F.when(u_link < match_rate, (F.floor(u_pick * m.cast("double")) + 1).cast("bigint"))
     drawn = df.withColumn("_pick", pick)
-    linked = left_lookup(drawn, numbered, "_pick", salt_from=key)
+    linked = left_lookup(drawn, numbered, "_pick")
     return linked.drop("_pick").withColumnRenamed("_target", out_col)
 
 

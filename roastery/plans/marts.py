@@ -107,7 +107,7 @@ def flat_order_details(
     each line; here it is a window over ``order_key``, which shares its hash
     partitioning with the ``dim_order`` join that follows, so the fact is
     shuffled once for both.  Product and store lookups are small and Spark
-    broadcasts them by size; the customer lookup salts the many anonymous
+    broadcasts them by size; the customer lookup routes the many anonymous
     lines so a shuffled join stays balanced.
     """
     with_product = left_lookup(
@@ -129,7 +129,7 @@ def flat_order_details(
         labelled,
         orders_dim.select("order_key", "order_type", "order_id", "discount_applied"),
         "order_key",
-        salt_nulls=False,
+        nulls_possible=False,
     )
     with_store = left_lookup(
         with_order,
@@ -140,7 +140,6 @@ def flat_order_details(
         with_store,
         customers_dim.select("customer_key", "customer_id", "registration_date", "level_of_discount"),
         "customer_key",
-        salt_from="order_detail_id",
     )
     return with_customer.select(
         *[

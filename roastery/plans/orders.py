@@ -90,7 +90,7 @@ def order_totals(
     rates = customers.groupBy("CustomerId").agg(
         F.max(parse_discount_level("LevelOfDiscount")).alias("rate")
     )
-    with_rate = left_lookup(priced, rates, "CustomerId", salt_from="OrderId")
+    with_rate = left_lookup(priced, rates, "CustomerId")
     sub_total = F.coalesce(F.col("line_total"), F.lit(0)).cast("decimal(18,2)")
     rate = F.coalesce(F.col("rate"), F.lit(0)).cast("decimal(5,4)")
     staged = with_rate.select(F.col("OrderId").alias("order_id"), sub_total.alias("sub_total"), rate.alias("rate"))

@@ -136,7 +136,6 @@ def fact_order_details(
         with_product,
         customers_dim.select("customer_id", "customer_key", "level_of_discount"),
         "customer_id",
-        salt_from="order_detail_id",
     )
     sub_total = F.col("quantity") * F.col("price")
     rate = F.coalesce(F.col("level_of_discount"), F.lit(0).cast("decimal(5,4)")).cast("decimal(5,4)")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from roastery import jobs
 from roastery.plans import sql_statements
 from tests.oracle import assert_matches
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = [f for f in os.environ.get("SQL_TEST_FOLDERS", "sf0.001,odd").split(",") if f]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
