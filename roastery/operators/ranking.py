@@ -111,29 +111,31 @@ def quantile_tiles(
     Ascending orders put NULL values first and descending orders put them
     last, as SQL does by default; ties break by ``key`` ascending.  ``key`` is
     unique within a group.  All scores are ranked in one range-partitioned
-    pass: the rows are stacked once per score, ranked within (group, score)
+    pass: each row is exploded once per score, ranked within (group, score)
     and folded back to one row per key.
     """
     names = list(scores)
     gcols = list(group_cols)
     carried = [c for c in df.columns if c not in gcols and c != key]
     value_type = "decimal(38,6)"
-    stacked = None
+    copies = []
     for i, name in enumerate(names):
         value_col, descending = scores[name]
         v = F.col(value_col).cast(value_type)
         # Nulls first ascending, last descending: encode that in a leading flag
         # so that every score sorts ascending on (flag, value).
         null_rank = F.when(v.isNull(), F.lit(2 if descending else 0)).otherwise(F.lit(1))
-        part = df.select(
-            *gcols,
-            key,
-            *carried,
-            F.lit(i).alias("_score"),
-            null_rank.alias("_null_rank"),
-            (-v if descending else v).alias("_value"),
+        copies.append(
+            F.struct(
+                F.lit(i).alias("_score"),
+                null_rank.alias("_null_rank"),
+                (-v if descending else v).alias("_value"),
+            )
         )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    # One row per (input row, score) from a single pass over ``df``.
+    stacked = df.select(*gcols, key, *carried, F.explode(F.array(*copies)).alias("_s")).select(
+        *gcols, key, *carried, "_s._score", "_s._null_rank", "_s._value"
+    )
     ranked = rank_rows(
         stacked,
         [F.col("_null_rank").asc(), F.col("_value").asc_nulls_first(), F.col(key).asc()],

@@ -91,13 +91,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; raw tables are conformed to their schema."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if name in RAW_SCHEMAS:
-        return conform(df, RAW_SCHEMAS[name])
-    if name == "csv_landing":
-        return conform(df, LANDING_SCHEMA)
-    return df
+    """Read ``<folder>/<name>.parquet``; raw tables are read with their known schema.
+
+    Giving the schema spares the footer-reading job that schema inference
+    runs, and columns are matched by name, so extra columns are ignored.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = RAW_SCHEMAS.get(name) or (LANDING_SCHEMA if name == "csv_landing" else None)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
