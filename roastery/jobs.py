@@ -188,6 +188,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customer_reports.cohort_retention(s["dim_customer"], s["fact_order_details"])
 
 
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return customer_reports.cohort_revenue(s["dim_customer"], s["fact_order_details"])
+
+
 def first_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return customer_reports.first_purchase_lag(s["dim_customer"], s["fact_order_details"])

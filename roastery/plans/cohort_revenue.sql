@@ -1,0 +1,17 @@
+, m AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', registration_date) AS DATE) AS cohort_month
+        FROM dim_customer WHERE registration_date IS NOT NULL)
+, sz AS (SELECT cohort_month, count(*) AS cohort_size FROM m GROUP BY 1)
+, mo AS (SELECT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS order_month, sum(total_amount) AS net
+         FROM fact_order_details WHERE customer_key IS NOT NULL GROUP BY 1, 2)
+, po AS (SELECT m.cohort_month,
+                CAST((year(mo.order_month) - year(m.cohort_month)) * 12 + month(mo.order_month) - month(m.cohort_month) AS INT) AS months_since,
+                sum(mo.net) AS net, count(*) AS buyers
+         FROM m JOIN mo ON m.customer_key = mo.customer_key GROUP BY 1, 2)
+, c AS (SELECT po.*, sz.cohort_size,
+               CAST(round(sum(net) OVER (PARTITION BY po.cohort_month ORDER BY months_since
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS DECIMAL(38,2)) AS cum
+        FROM po JOIN sz ON po.cohort_month = sz.cohort_month)
+SELECT cohort_month, months_since, buyers, cohort_size, CAST(round(net, 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(sign(cum) * ((2 * abs(CAST(cum * 100 AS HUGEINT)) + cohort_size) // (2 * cohort_size)) / 100.0 AS DECIMAL(38,2))
+           AS cumulative_revenue_per_member
+FROM c
