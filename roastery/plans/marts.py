@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.money import round_money, rounded_ratio
@@ -104,27 +104,21 @@ def flat_order_details(
     """The 22-column sales mart: each fact line with its dimensions and basket label.
 
     The basket label is an aggregate over the order's lines joined back to
-    each line; here it is a window over ``order_key``, which shares its hash
-    partitioning with the ``dim_order`` join that follows, so the fact is
-    shuffled once for both.  Product and store lookups are small and Spark
-    broadcasts them by size; the customer lookup routes the many anonymous
-    lines so a shuffled join stays balanced.
+    each line.  It is a grouped aggregate rather than a window, so an order
+    with a huge number of lines is combined map-side instead of landing in
+    one task; joining it back and joining ``dim_order`` are both on
+    ``order_key``, so the fact is shuffled once for both and adaptive
+    execution can split a hot order in either join.  Product and store
+    lookups are small and Spark broadcasts them by size; the customer lookup
+    routes the many anonymous lines around its shuffle.
     """
     with_product = left_lookup(
         fact,
         products_dim.select("product_key", "product_name", "product_category", "price"),
         "product_key",
     )
-    per_order = Window.partitionBy("order_key")
-    category = F.col("product_category")
-    labelled = with_product.withColumn(
-        "product_mix_type",
-        basket_label(
-            F.max(_flag(category, BEVERAGE)).over(per_order),
-            F.max(_flag(category, PASTRY)).over(per_order),
-            F.max(_flag(category, SAVORY)).over(per_order),
-        ),
-    )
+    labels = product_mix(fact, products_dim).select("order_key", "product_mix_type")
+    labelled = left_lookup(with_product, labels, "order_key", nulls_possible=False)
     with_order = left_lookup(
         labelled,
         orders_dim.select("order_key", "order_type", "order_id", "discount_applied"),
