@@ -187,3 +187,16 @@ def test_reports_add_up(built):
     mart = marts.flat_customer_metrics(built["fact_order_details"], built["dim_customer"], AS_OF)
     windows = {r["window_days"]: r["customers"] for r in customer_reports.activity_windows(mart).collect()}
     assert windows == {30: 2, 90: 2, 180: 3, 365: 5}
+
+
+def test_filtered_customer_report_keeps_scores(built):
+    sales = marts.flat_order_details(
+        built["fact_order_details"], built["dim_customer"], built["dim_order"], built["dim_product"], built["dim_store"]
+    )
+    mart = marts.flat_customer_metrics(built["fact_order_details"], built["dim_customer"], AS_OF)
+    north_takeaway = sales_reports.filter_sales(sales, stores=["North"], order_types=["Takeaway"])
+    kept = customer_reports.filter_customers(mart, north_takeaway, built["dim_customer"])
+    ids = {r["customer_key"]: r["customer_id"] for r in built["dim_customer"].collect()}
+    got = {ids[r["customer_key"]]: r["segment"] for r in kept.collect()}
+    # Takeaway orders at North: 2 (customer 1), 4 (customer 2), 7 (customer 4), 8 (customer 5).
+    assert got == {1: "Champions", 2: "Other", 4: "At Risk", 5: "New Customers"}
