@@ -11,8 +11,9 @@ The incremental refresh merges new deliveries into the raw tables and then
 reworks only the orders they touch.  A fact line depends on its order's
 header rows, its lines and its buyer's customer rows (products and stores
 are not delivered), so the touched orders are: orders delivered, orders of
-delivered lines (before and after the change) and every order of a
-delivered customer.  Fact and sales-mart rows of untouched orders are kept
+delivered lines (the new order, and the old one as the previous fact
+records it) and every order of a delivered customer.  The applied
+deliveries are recorded last, so a run stopped part-way is redone in full.  Fact and sales-mart rows of untouched orders are kept
 as stored; those of touched orders are rebuilt from the merged raw tables.
 The customer mart depends on every buyer through the quintiles and is
 rebuilt from the refreshed fact, which is a per-customer aggregate and one
@@ -143,7 +144,6 @@ def daily_incremental_refresh(
         "left_semi",
     )
     has_build = store.exists("fact_order_details")
-    before = _raw_from_store(store) if has_build else None
 
     after_lazy = merged_raw(recorded, applied_landing)
     for table in deliveries.ID_COLUMNS:
@@ -161,8 +161,21 @@ def daily_incremental_refresh(
         table: deliveries.latest_per_id(deliveries.delivered_rows(new_landing, table, skip_repeats=False), table)
         for table in deliveries.ID_COLUMNS
     }
-    touched = _touched_orders(before, after, latest)
-    touched_keys = touched.select(surrogate_key("OrderId").alias("order_key")).distinct().cache()
+    touched = _touched_orders(after, latest)
+    # Lines a delivery moved away from an order: the previous fact still holds
+    # them under their old order, whatever the raw tables say after a restart.
+    moved_from = (
+        store.read("fact_order_details")
+        .join(
+            latest["shop_order_details"].select(F.col("OrderDetailId").alias("order_detail_id")),
+            "order_detail_id",
+            "left_semi",
+        )
+        .select("order_key")
+    )
+    touched_keys = (
+        touched.select(surrogate_key("OrderId").alias("order_key")).unionByName(moved_from).distinct().cache()
+    )
 
     store.write("dim_customer", star.dim_customer(after.customers))
     store.write("dim_order", star.dim_order(after.orders))
@@ -195,22 +208,14 @@ def daily_incremental_refresh(
     return _row_counts(store, BUILT_TABLES)
 
 
-def _touched_orders(before: RawTables, after: RawTables, latest: dict[str, DataFrame]) -> DataFrame:
-    """Order ids whose fact lines can differ between the two raw snapshots."""
+def _touched_orders(after: RawTables, latest: dict[str, DataFrame]) -> DataFrame:
+    """Order ids whose fact lines can change: delivered orders, orders of
+    delivered lines and every order of a delivered customer."""
     delivered_orders = latest["shop_orders"].select("OrderId")
-    delivered_lines = latest["shop_order_details"].select("OrderDetailId")
-    line_orders_before = before.order_details.join(delivered_lines, "OrderDetailId", "left_semi").select("OrderId")
-    line_orders_after = latest["shop_order_details"].select("OrderId")
+    line_orders = latest["shop_order_details"].select("OrderId")
     delivered_customers = latest["shop_customers"].select("CustomerId")
-    orders_of_customers = (
-        after.orders.join(delivered_customers, "CustomerId", "left_semi").select("OrderId")
-    )
-    return (
-        delivered_orders.unionByName(line_orders_before)
-        .unionByName(line_orders_after)
-        .unionByName(orders_of_customers)
-        .distinct()
-    )
+    orders_of_customers = after.orders.join(delivered_customers, "CustomerId", "left_semi").select("OrderId")
+    return delivered_orders.unionByName(line_orders).unionByName(orders_of_customers).distinct()
 
 
 def _record_applied(store: TableStore, batch_ids) -> None:
