@@ -143,6 +143,10 @@ def top_products_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.top_products_by_store(_sales(spark, folder), k=3)
 
 
+def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.store_day_anomalies(_sales(spark, folder))
+
+
 def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.approx_order_value_percentiles(_sales(spark, folder))
 

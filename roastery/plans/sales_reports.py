@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions.dates import month_start, week_start
@@ -226,3 +226,46 @@ def sales_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
         F.countDistinct("order_key").cast("bigint").alias("orders"),
         round_money(F.sum("total_amount"), 2, REVENUE).alias("revenue"),
     )
+
+
+# A store-day is unusual when its revenue is this many median absolute
+# deviations away from the store's median for that weekday.
+ANOMALY_THRESHOLD = 3.0
+
+
+def store_day_anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Store-days whose revenue is far from the store's usual revenue for the weekday.
+
+    Per (store, weekday) the usual revenue is the median day and the spread
+    the median absolute deviation (MAD) of days from it; a day more than
+    ``threshold`` MADs away is reported as ``high`` or ``low``.  Medians are
+    exact: a (store, weekday) group holds one row per calendar day, so its
+    size is bounded by the calendar however many lines the store sells.
+    """
+    daily = sales.groupBy("store_name", "order_date").agg(_revenue(zero_if_empty=True).alias("revenue"))
+    daily = daily.withColumn("day_name", F.date_format("order_date", "EEEE"))
+
+    def per_group(df: DataFrame, value: Column, name: str) -> DataFrame:
+        """Attach the median of ``value`` over the row's (store, weekday)."""
+        medians = df.groupBy("store_name", "day_name").agg(F.median(value).alias(name))
+        medians = medians.select(
+            F.col("store_name").alias("_g_store"), F.col("day_name").alias("_g_day"), name
+        )
+        # Null store names are one store: join on them null-safely.
+        cond = F.col("store_name").eqNullSafe(F.col("_g_store")) & (F.col("day_name") == F.col("_g_day"))
+        return df.join(medians, cond, "inner").drop("_g_store", "_g_day")
+
+    with_usual = per_group(daily, F.col("revenue").cast("double"), "usual_revenue")
+    with_dev = with_usual.withColumn("deviation", F.col("revenue").cast("double") - F.col("usual_revenue"))
+    scored = per_group(with_dev, F.abs(F.col("deviation")), "mad")
+    unusual = (F.col("mad") > 0) & (F.abs(F.col("deviation")) > F.lit(threshold) * F.col("mad"))
+    return scored.where(unusual).select(
+        "store_name",
+        "order_date",
+        "day_name",
+        "revenue",
+        "usual_revenue",
+        "deviation",
+        "mad",
+        F.when(F.col("deviation") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
+    )

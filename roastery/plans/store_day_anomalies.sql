@@ -1,0 +1,12 @@
+, d AS (SELECT store_name, order_date, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue,
+               dayname(order_date) AS day_name
+        FROM flat_order_details GROUP BY store_name, order_date)
+, u AS (SELECT store_name, day_name, median(CAST(revenue AS DOUBLE)) AS usual_revenue FROM d GROUP BY ALL)
+, dv AS (SELECT d.store_name, d.order_date, d.day_name, d.revenue, u.usual_revenue,
+                CAST(d.revenue AS DOUBLE) - u.usual_revenue AS deviation
+         FROM d JOIN u ON d.store_name IS NOT DISTINCT FROM u.store_name AND d.day_name = u.day_name)
+, m AS (SELECT store_name, day_name, median(abs(deviation)) AS mad FROM dv GROUP BY ALL)
+SELECT dv.store_name, dv.order_date, dv.day_name, dv.revenue, dv.usual_revenue, dv.deviation, m.mad,
+       CASE WHEN dv.deviation > 0 THEN 'high' ELSE 'low' END AS direction
+FROM dv JOIN m ON dv.store_name IS NOT DISTINCT FROM m.store_name AND dv.day_name = m.day_name
+WHERE m.mad > 0 AND abs(dv.deviation) > 3.0 * m.mad
