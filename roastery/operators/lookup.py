@@ -19,15 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that ``fits_broadcast`` accepts.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(dim: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``limit`` rows (runs a job reading at most limit+1)."""
-    return dim.limit(limit + 1).count() <= limit
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes (no job runs)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
