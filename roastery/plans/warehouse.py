@@ -221,18 +221,24 @@ def _record_applied(store: TableStore, batch_ids) -> None:
 
 
 def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
-    """Write each built table as a CSV folder with a header under ``target``.
+    """Publish each built table as CSV with a header, one folder per table under ``target``.
 
     Fields with a comma, quote or line break are quoted with inner quotes
     doubled, NULL is an empty field, dates are ``yyyy-MM-dd`` and decimals
-    keep their scale.  Each folder replaces earlier contents of that folder.
+    keep their scale.  Each export of a table is a new committed folder
+    ``<target>/<table>/v-<time>-<token>`` that supersedes the earlier ones
+    (``latest_export`` finds it); earlier exports are left in place rather
+    than deleted, so a reader never sees a half-written folder.  Returns the
+    rows written per table, counted by reading the export back.
     """
     spark = store.spark
-    counts = []
+    published = TableStore(spark, target)
+    out = None
     for name in names:
         df = store.read(name)
+        path = published.new_snapshot_path(name)
         (
-            df.write.mode("overwrite")
+            df.write.mode("errorifexists")
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
@@ -244,12 +250,9 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
             .option("lineSep", "\n")
-            .csv(f"{target.rstrip('/')}/{name}")
+            .csv(path)
         )
-        counts.append(name)
-    out = None
-    for name in counts:
-        back = read_csv_folder(spark, f"{target.rstrip('/')}/{name}", store.read(name).schema)
+        back = read_csv_folder(spark, path, df.schema)
         part = back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written"
         )
@@ -257,6 +260,11 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
     return out
 
 
+def latest_export(spark: SparkSession, target: str, name: str) -> str | None:
+    """Folder of the newest committed CSV export of ``name`` under ``target``."""
+    return TableStore(spark, target).snapshot_path(name)
+
+
 # Read-side NULL marker: a control character that never occurs in the data,
 # so that only an unquoted empty field reads as NULL and ``""`` stays empty text.
 _READ_NULL_MARKER = "\u0001"

@@ -75,9 +75,13 @@ class TableStore:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
+    def new_snapshot_path(self, name: str) -> str:
+        """A fresh folder for the next snapshot of ``name``; newer names sort later."""
+        return f"{self.root}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Commit ``df`` as the new snapshot of ``name`` and return its folder."""
-        path = f"{self.root}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        path = self.new_snapshot_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
