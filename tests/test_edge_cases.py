@@ -200,3 +200,17 @@ def test_filtered_customer_report_keeps_scores(built):
     got = {ids[r["customer_key"]]: r["segment"] for r in kept.collect()}
     # Takeaway orders at North: 2 (customer 1), 4 (customer 2), 7 (customer 4), 8 (customer 5).
     assert got == {1: "Champions", 2: "Other", 4: "At Risk", 5: "New Customers"}
+
+
+def test_repeated_header_squares_its_lines(spark, raw):
+    from roastery.operators.quality import fact_key_tests
+
+    doubled = RawTables(
+        customers=raw.customers, products=raw.products, stores=raw.stores,
+        orders=raw.orders.unionByName(raw.orders.where("OrderId = 8")), order_details=raw.order_details,
+    )
+    fact = star.star_schema(doubled)["fact_order_details"]
+    assert fact.where("order_detail_id = 14").count() == 4
+    failures = [tuple(r) for r in fact_key_tests(fact).collect()]
+    # md5("14") is the key of line 14.
+    assert failures == [("unique", "aab3238922bcc25a6f606eb525ffdc56", 4)]
