@@ -9,8 +9,9 @@ each micro-batch:
    already committed, so nothing is logged twice), together with the typed
    valid rows, the quarantine and the per-file counts;
 2. the merged raw tables (or the sales board) are recomputed from the
-   recorded tables and every logged delivery, with the same order-independent
-   merge as the batch upserts.
+   recorded tables and the logged typed rows of every delivery (each delivery
+   is parsed once), with the same order-independent merge as the batch
+   upserts.
 
 Because the merge keeps, per id, the row with the greatest apply order, the
 result is the same for any split into micro-batches and for deliveries that
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roastery.plans import deliveries
-from roastery.plans.warehouse import merged_raw
 from roastery.sources import landing as parser
 from roastery.sources.raw import LANDING_SCHEMA, RawTables, conform
 from roastery.sources.store import TableStore
@@ -65,6 +65,27 @@ def logged_lines(store: TableStore) -> DataFrame:
     return deliveries.read_landed(store, LINES_LOG, LANDING_SCHEMA)
 
 
+def logged_rows(store: TableStore, table: str) -> DataFrame:
+    """Typed valid rows of ``table`` from committed micro-batches, repeated deliveries skipped.
+
+    Each delivery is parsed once, when its micro-batch is logged; only the
+    repeat check reads the logged lines again.
+    """
+    rows = deliveries.read_landed(store, deliveries.INGEST_LOGS[table], deliveries.landed_schema(table))
+    repeats = deliveries.repeated_deliveries(logged_lines(store)).select("batch_id")
+    return rows.join(repeats, "batch_id", "left_anti")
+
+
+def merged_tables(store: TableStore, recorded: RawTables) -> dict[str, DataFrame]:
+    """The recorded raw tables with every logged delivery merged in."""
+    return {
+        table: deliveries.merge_latest(
+            recorded.by_name()[table], deliveries.latest_per_id(logged_rows(store, table), table), table
+        )
+        for table in deliveries.ID_COLUMNS
+    }
+
+
 def start_ingest(
     stream: DataFrame, store: TableStore, recorded: RawTables, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -72,9 +93,8 @@ def start_ingest(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         _log_micro_batch(store, batch, epoch_id)
-        merged = merged_raw(recorded, logged_lines(store))
-        for table in deliveries.ID_COLUMNS:
-            store.write(table, merged.by_name()[table])
+        for table, merged in merged_tables(store, recorded).items():
+            store.write(table, merged)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -87,10 +107,17 @@ def daily_store_revenue(landing: DataFrame, products: DataFrame) -> DataFrame:
     Each order takes its last applied header and each line its last applied
     version; lines of orders that never arrived are left out.
     """
-    headers = deliveries.latest_per_id(deliveries.delivered_rows(landing, "shop_orders"), "shop_orders")
-    lines = deliveries.latest_per_id(
-        deliveries.delivered_rows(landing, "shop_order_details"), "shop_order_details"
+    return board_from_rows(
+        deliveries.delivered_rows(landing, "shop_orders"),
+        deliveries.delivered_rows(landing, "shop_order_details"),
+        products,
     )
+
+
+def board_from_rows(order_rows: DataFrame, line_rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The daily store board from delivered header and line rows with their apply order."""
+    headers = deliveries.latest_per_id(order_rows, "shop_orders")
+    lines = deliveries.latest_per_id(line_rows, "shop_order_details")
     prices = products.select("ProductId", "Price")
     priced = lines.join(prices, "ProductId", "left")
     joined = priced.select("OrderId", "Quantity", "Price").join(
@@ -112,7 +139,10 @@ def start_sales_board(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         _log_micro_batch(store, batch, epoch_id)
-        store.write(BOARD_TABLE, daily_store_revenue(logged_lines(store), products))
+        board = board_from_rows(
+            logged_rows(store, "shop_orders"), logged_rows(store, "shop_order_details"), products
+        )
+        store.write(BOARD_TABLE, board)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
