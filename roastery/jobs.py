@@ -219,6 +219,10 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return history.segment_migration(fact_order_details(spark, folder), MIGRATION_FROM, MIGRATION_TO)
 
 
+def rfm_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rfm_score_drift(fact_order_details(spark, folder), MIGRATION_FROM, MIGRATION_TO)
+
+
 def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return history.monthly_segment_counts(
         fact_order_details(spark, folder), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH

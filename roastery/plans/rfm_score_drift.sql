@@ -1,0 +1,24 @@
+, prep AS (
+    SELECT a.as_of, f.customer_key, CAST(a.as_of - max(f.order_date) AS INT) AS recency,
+           count(DISTINCT f.order_key) AS frequency, CAST(sum(f.total_amount) AS DECIMAL(38,6)) AS monetary
+    FROM fact_order_details f JOIN (VALUES (DATE '2024-07-01'), (DATE '2025-01-01')) a(as_of) ON f.order_date < a.as_of
+    WHERE f.customer_key IS NOT NULL GROUP BY 1, 2
+), tiles AS (
+    SELECT as_of, customer_key,
+           CAST(ntile(5) OVER (PARTITION BY as_of ORDER BY recency DESC, customer_key) AS INT) AS r,
+           CAST(ntile(5) OVER (PARTITION BY as_of ORDER BY frequency, customer_key) AS INT) AS f,
+           CAST(ntile(5) OVER (PARTITION BY as_of ORDER BY monetary NULLS FIRST, customer_key) AS INT) AS m
+    FROM prep
+), seg AS (
+    SELECT *, CASE
+        WHEN r > 4 AND f > 4 AND m > 4 THEN 'Champions' WHEN r <= 3 AND f <= 3 AND m >= 4 THEN 'Big Spenders'
+        WHEN r >= 3 AND f >= 4 AND m >= 3 THEN 'Loyal' WHEN r >= 4 AND f <= 3 THEN 'New Customers'
+        WHEN r <= 2 AND f >= 4 THEN 'At Risk' WHEN r = 1 AND f = 1 AND m = 1 THEN 'Churned' ELSE 'Other' END AS segment
+    FROM tiles
+)
+SELECT a.customer_key, b.segment AS from_segment, a.segment AS to_segment,
+       b.r AS from_r_score, a.r AS to_r_score, a.r - b.r AS r_change,
+       b.f AS from_f_score, a.f AS to_f_score, a.f - b.f AS f_change,
+       b.m AS from_m_score, a.m AS to_m_score, a.m - b.m AS m_change
+FROM seg a LEFT JOIN seg b ON a.customer_key = b.customer_key AND b.as_of = DATE '2024-07-01'
+WHERE a.as_of = DATE '2025-01-01'
