@@ -17,7 +17,7 @@ PLANNED = [
     "segment_migration", "monthly_segment_counts", "basket_size_distribution", "product_pair_affinity",
     "order_totals", "till_total_mismatches", "sequential_order_ids", "raw_duplicate_ids",
     "unmatched_references", "assign_weighted", "sample_foreign_key", "poisson_counts", "expand_rows",
-    "rejected_csv_lines", "repeated_deliveries", "delivery_freshness", "store_day_anomalies",
+    "rejected_csv_lines", "repeated_deliveries", "delivery_freshness", "store_day_anomalies", "rfm_score_drift",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -33,7 +33,7 @@ def test_plan_uses_builtins_and_equi_joins(spark, data_root, name):
         assert op not in text, (name, op)
 
 
-@pytest.mark.parametrize("name", ["rfm_segments", "flat_customer_metrics", "sequential_order_ids", "monthly_segment_counts"])
+@pytest.mark.parametrize("name", ["rfm_segments", "flat_customer_metrics", "sequential_order_ids", "monthly_segment_counts", "rfm_score_drift"])
 def test_ranking_never_gathers_rows_in_one_partition(spark, data_root, name):
     lines = plan_text(getattr(jobs, name)(spark, str(data_root / "sf0.001"))).splitlines()
     # The only single-partition step allowed is the running offset over the
