@@ -81,9 +81,18 @@ def test_masked_texts_hold_no_secret(spark, odd_docs):
     plain = odd_docs.where("doc_id <> 9")  # a long run of one hex digit has the form of a key
     same = scan.mask_secrets(plain)
     assert same.schema == plain.schema and sorted(same.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_masks_stand_where_the_spans_are(spark):
     every = spark.createDataFrame(list(enumerate(texts())), "doc_id bigint, text string")
-    left = scan.mask_secrets(every).select(scan.find_secrets(F.col("text")).alias("f")).where("size(f.keys) > 0")
-    assert left.count() == 0
+    found = {r["doc_id"]: r for r in every.select("*", scan.find_secrets(F.col("text")).alias("f")).collect()}
+    for doc_id, text in scan.mask_secrets(every).collect():
+        before, at, expected = found[doc_id]["text"], 0, ""
+        for span in sorted([*found[doc_id]["f"]["keys"], *found[doc_id]["f"]["random"]]):
+            if span["start"] >= at:
+                expected += before[at : span["start"]] + "[SECRET]"
+            at = max(at, span["end"])
+        assert text == expected + before[at:]
 
 
 def test_digest_of_no_spans_is_that_of_empty_text(spark):
