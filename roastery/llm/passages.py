@@ -71,7 +71,7 @@ def document_chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, start int, words int, digest bigint")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     """Stretches of text that stand at an earlier place too.
 
     Columns: ``doc_id``, ``start_word`` and ``end_word`` (exclusive) of the

@@ -86,7 +86,8 @@ class Rule(NamedTuple):
 DEFAULT_RULES = (
     Rule("too_short", lambda m: m.n_words < 50),
     Rule("repeated_windows", lambda m: 100 * m.n_repeat_words > 50 * m.n_words),
-    Rule("repeated_lines", lambda m: 10 * m.n_dup_lines > 3 * len(m.lines)),
+    # A heading that comes back once or twice is no fault.
+    Rule("repeated_lines", lambda m: m.n_dup_lines > 2 and 10 * m.n_dup_lines > 3 * len(m.lines)),
     Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 15 * m.n_words),
 )
