@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.llm.text import SPACE, WORD, utf8
+from roastery.session import checkpoint_dir
 
 WINDOW_SHIFTS = (1, 2, 4, 8)
 GEAR = np.random.default_rng(2016).integers(0, 1 << 16, 256, np.uint16)
@@ -83,12 +84,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     end of a passage may be missing.  Rows with a NULL id and texts without
     words have no passages; rows that repeat an id and text count once.
     """
+    checkpoint_dir(docs.sparkSession)
     found = document_chunks(docs.where("doc_id IS NOT NULL"))
     place = F.struct("doc_id", "start")
     firsts = (
         found.groupBy(F.col("digest").alias("same"))
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first <> last")
+        # Once written, this side is dealt anew for the join, which can then split a chunk that stands everywhere.
+        .checkpoint()
     )
     again = found.join(firsts, F.col("digest") == F.col("same")).where(place != F.col("first"))
     along = Window.partitionBy("doc_id").orderBy("start")
