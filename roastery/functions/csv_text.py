@@ -23,7 +23,7 @@ BOOLEAN_WORDS = ("true", "false")
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:

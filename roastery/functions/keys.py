@@ -5,22 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for a NULL input before hashing, and the separator placed
-# between several inputs; both follow the common dbt surrogate-key convention.
-NULL_SENTINEL = "_dbt_utils_surrogate_key_null_"
-SEPARATOR = "-"
 
+def surrogate_key(id_col: str | Column) -> Column:
+    """Lower-case hex MD5 of an id's plain decimal digits; a NULL id has no key.
 
-def surrogate_key(*cols: str | Column) -> Column:
-    """Lower-case hex MD5 of the inputs written as text and joined by ``-``.
-
-    With a single bigint id this is the MD5 of its plain decimal digits, so
-    id 1 gives ``c4ca4238a0b923820dcc509a6f75849b``.  Ids must be integral
+    Id 1 gives ``c4ca4238a0b923820dcc509a6f75849b``.  Ids must be integral
     columns: ``1`` and ``1.0`` are different texts and hash differently.
     """
-    parts = [
-        F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_SENTINEL))
-        for c in cols
-    ]
-    text = parts[0] if len(parts) == 1 else F.concat_ws(SEPARATOR, *parts)
-    return F.md5(text)
+    column = F.col(id_col) if isinstance(id_col, str) else id_col
+    return F.md5(column.cast("string"))

@@ -12,6 +12,7 @@ back-dated or live run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,9 @@ def dim_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return star.dim_date(spark, as_of)
+    """The calendar from the first recorded order to ``as_of``."""
+    first = RawTables.read(spark, folder).orders.agg(F.min("OrderDate")).first()[0]
+    return star.dim_date(spark, as_of, first or as_of)
 
 
 def fact_order_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,10 +128,34 @@ FILTER_STORES = ("Bean There", "Café Ñandú")
 FILTER_ORDER_TYPES = ("Takeaway",)
 
 
-def filtered_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_reports.filtered_daily_revenue(
-        _sales(spark, folder), FILTER_START, FILTER_END, FILTER_STORES, FILTER_ORDER_TYPES
+def filtered_daily_revenue(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date | None = FILTER_START,
+    end: dt.date | None = FILTER_END,
+    stores: Sequence[str] | None = FILTER_STORES,
+    order_types: Sequence[str] | None = FILTER_ORDER_TYPES,
+) -> DataFrame:
+    return sales_reports.filtered_daily_revenue(_sales(spark, folder), start, end, stores, order_types)
+
+
+def filtered_customer_report(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start: dt.date | None = FILTER_START,
+    end: dt.date | None = FILTER_END,
+    stores: Sequence[str] | None = FILTER_STORES,
+    order_types: Sequence[str] | None = FILTER_ORDER_TYPES,
+) -> DataFrame:
+    """Segments of the buyers with an order that passes the dashboard filter."""
+    s = _star(spark, folder)
+    sales = marts.flat_order_details(
+        s["fact_order_details"], s["dim_customer"], s["dim_order"], s["dim_product"], s["dim_store"]
     )
+    metrics = marts.flat_customer_metrics(s["fact_order_details"], s["dim_customer"], as_of)
+    chosen = sales_reports.filter_sales(sales, start, end, stores, order_types)
+    return customer_reports.selected_segments(customer_reports.filter_customers(metrics, chosen, s["dim_customer"]))
 
 
 def order_type_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,25 +192,25 @@ def sales_by_weekday(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_
 
 # Customer reports
 
-def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_reports.segment_summary(_metrics(spark, folder))
+def segment_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return customer_reports.segment_summary(_metrics(spark, folder, as_of))
 
 
-def ltv_by_customer_age(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_reports.ltv_by_customer_age(_metrics(spark, folder))
+def ltv_by_customer_age(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return customer_reports.ltv_by_customer_age(_metrics(spark, folder, as_of))
 
 
-def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_reports.repeat_purchase_rate(_metrics(spark, folder))
+def repeat_purchase_rate(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return customer_reports.repeat_purchase_rate(_metrics(spark, folder, as_of))
 
 
-def activity_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_reports.activity_windows(_metrics(spark, folder))
+def activity_windows(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return customer_reports.activity_windows(_metrics(spark, folder, as_of))
 
 
-def discount_level_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def discount_level_breakdown(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, folder)
-    metrics = marts.flat_customer_metrics(s["fact_order_details"], s["dim_customer"], DEFAULT_AS_OF)
+    metrics = marts.flat_customer_metrics(s["fact_order_details"], s["dim_customer"], as_of)
     return customer_reports.discount_level_breakdown(s["dim_customer"], metrics)
 
 
@@ -215,18 +242,22 @@ MIGRATION_FROM, MIGRATION_TO = dt.date(2024, 7, 1), dt.date(2025, 1, 1)
 HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH = dt.date(2022, 2, 1), dt.date(2025, 1, 1)
 
 
-def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    return history.segment_migration(fact_order_details(spark, folder), MIGRATION_FROM, MIGRATION_TO)
+def segment_migration(
+    spark: SparkSession, folder: str, start: dt.date = MIGRATION_FROM, end: dt.date = MIGRATION_TO
+) -> DataFrame:
+    return history.segment_migration(fact_order_details(spark, folder), start, end)
 
 
-def rfm_score_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return history.rfm_score_drift(fact_order_details(spark, folder), MIGRATION_FROM, MIGRATION_TO)
+def rfm_score_drift(
+    spark: SparkSession, folder: str, start: dt.date = MIGRATION_FROM, end: dt.date = MIGRATION_TO
+) -> DataFrame:
+    return history.rfm_score_drift(fact_order_details(spark, folder), start, end)
 
 
-def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return history.monthly_segment_counts(
-        fact_order_details(spark, folder), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH
-    )
+def monthly_segment_counts(
+    spark: SparkSession, folder: str, first: dt.date = HISTORY_FIRST_MONTH, last: dt.date = HISTORY_LAST_MONTH
+) -> DataFrame:
+    return history.monthly_segment_counts(fact_order_details(spark, folder), first, last)
 
 
 # Order-level jobs on the raw tables
@@ -271,6 +302,16 @@ def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmatched_references(raw.customers, raw.products, raw.stores, raw.orders, raw.order_details)
 
 
+def fact_key_failures_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    fact = star.star_schema(raw)["fact_order_details"]
+    return quality.fact_key_failures_by_cause(fact, raw.orders, raw.order_details, raw.customers)
+
+
+def customer_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_level_history(RawTables.read(spark, folder).customers)
+
+
 def discount_level_parsing(spark: SparkSession, folder: str) -> DataFrame:
     return quality.discount_level_parsing(RawTables.read(spark, folder).customers)
 
@@ -330,13 +371,13 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_landing")
 
 
-def _store(spark: SparkSession, folder: str, purpose: str) -> TableStore:
-    """A fresh table store in the shared checkpoint folder, seeded by ``folder``."""
-    return TableStore(spark, scratch_path(spark, purpose), base=folder)
+def _store(spark: SparkSession, folder: str, purpose: str, target: str | None = None) -> TableStore:
+    """The table store at ``target``, or a fresh one in the shared checkpoint folder, seeded by ``folder``."""
+    return TableStore(spark, target or scratch_path(spark, purpose), base=folder)
 
 
-def ingest_csv_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.ingest_csv_batches(_landing(spark, folder), _store(spark, folder, "ingest"))
+def ingest_csv_batches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return deliveries.ingest_csv_batches(_landing(spark, folder), _store(spark, folder, "ingest", target))
 
 
 def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,23 +392,24 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.repeated_deliveries(_landing(spark, folder))
 
 
-def _upsert_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    store = _store(spark, folder, f"upsert-{table}")
-    merged = deliveries.upsert(store.read(table), _landing(spark, folder), table)
+def _upsert_job(spark: SparkSession, folder: str, table: str, target: str | None) -> DataFrame:
+    """Merge all deliveries into the table as ``folder`` records it; the result replaces the one in the store."""
+    store = _store(spark, folder, f"upsert-{table}", target)
+    merged = deliveries.upsert(RawTables.read(spark, folder).by_name()[table], _landing(spark, folder), table)
     store.write(table, merged)
     return store.read(table)
 
 
-def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _upsert_job(spark, folder, "shop_orders")
+def upsert_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _upsert_job(spark, folder, "shop_orders", target)
 
 
-def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _upsert_job(spark, folder, "shop_customers")
+def upsert_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _upsert_job(spark, folder, "shop_customers", target)
 
 
-def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _upsert_job(spark, folder, "shop_order_details")
+def upsert_order_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _upsert_job(spark, folder, "shop_order_details", target)
 
 
 def first_delivery(landing: DataFrame) -> int:
@@ -376,47 +418,64 @@ def first_delivery(landing: DataFrame) -> int:
     return int(row["batch_id"])
 
 
-def load_csv_delivery(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+def load_csv_delivery(
+    spark: SparkSession, folder: str, batch_id: int | None = None, target: str | None = None
+) -> DataFrame:
     landing = _landing(spark, folder)
     chosen = first_delivery(landing) if batch_id is None else batch_id
-    return deliveries.load_csv_delivery(landing, chosen, _store(spark, folder, "load"))
+    return deliveries.load_csv_delivery(landing, chosen, _store(spark, folder, "load", target))
 
 
-# Warehouse jobs
+# Warehouse jobs.  A scheduler passes one lasting ``target``; each run then
+# replaces or continues what the earlier ones stored there.
 
-def refresh_warehouse(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return warehouse.refresh_warehouse(RawTables.read(spark, folder), _store(spark, folder, "warehouse"), as_of)
+def refresh_warehouse(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    store = _store(spark, folder, "warehouse", target)
+    return warehouse.refresh_warehouse(RawTables.read(spark, folder), store, as_of)
 
 
-def daily_incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Build from the recorded tables, then apply every delivery incrementally."""
+def daily_incremental_refresh(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Apply the deliveries not yet applied; a store without a build gets one from the recorded tables first."""
     recorded = RawTables.read(spark, folder)
-    store = _store(spark, folder, "incremental")
-    warehouse.refresh_warehouse(recorded, store, as_of)
+    store = _store(spark, folder, "incremental", target)
+    if not store.exists("flat_customer_metrics"):
+        warehouse.refresh_warehouse(recorded, store, as_of)
     return warehouse.daily_incremental_refresh(recorded, _landing(spark, folder), store, as_of)
 
 
-def export_csv(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def export_csv(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Build the warehouse and publish it under ``target``, a new folder."""
     store = _store(spark, folder, "export")
     warehouse.refresh_warehouse(RawTables.read(spark, folder), store, as_of)
-    return warehouse.export_csv(store, scratch_path(spark, "csv-export"))
+    return warehouse.export_csv(store, target or scratch_path(spark, "csv-export"))
 
 
-# Streaming jobs: the landing table of ``folder`` is read as a file stream.
+# Streaming jobs: the landing table of ``folder`` is read as a file stream.  With
+# the same ``target`` and ``progress`` folder a restarted job goes on where it stopped.
 
-def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_landing(
+    spark: SparkSession, folder: str, target: str | None = None, progress: str | None = None
+) -> DataFrame:
     recorded = RawTables.read(spark, folder)
-    store = _store(spark, folder, "stream-ingest")
+    store = _store(spark, folder, "stream-ingest", target)
     stream = ingest.landing_stream(spark, folder, file_glob="csv_landing.parquet")
-    query = ingest.start_ingest(stream, store, recorded, scratch_path(spark, "stream-ingest-progress"))
+    query = ingest.start_ingest(stream, store, recorded, progress or scratch_path(spark, "stream-ingest-progress"))
     query.awaitTermination()
     return store.read("shop_orders")
 
 
-def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_store_revenue(
+    spark: SparkSession, folder: str, target: str | None = None, progress: str | None = None
+) -> DataFrame:
     products = RawTables.read(spark, folder).products
-    store = _store(spark, folder, "stream-board")
+    store = _store(spark, folder, "stream-board", target)
     stream = ingest.landing_stream(spark, folder, file_glob="csv_landing.parquet")
-    query = ingest.start_sales_board(stream, store, products, scratch_path(spark, "stream-board-progress"))
+    query = ingest.start_sales_board(stream, store, products, progress or scratch_path(spark, "stream-board-progress"))
     query.awaitTermination()
     return store.read(ingest.BOARD_TABLE)

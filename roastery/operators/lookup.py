@@ -6,12 +6,12 @@ optimizer's size estimate for it is under
 ``spark.sql.autoBroadcastJoinThreshold`` (no job is run to find out);
 adaptive execution can still turn a shuffled join into a broadcast once it
 has measured a side.  And in a shuffled left join all rows with a NULL key
-hash to one task: most orders are anonymous, so NULL-key rows are routed
-around the join and added back with empty dimension columns.  The two
-branches filter on complementary conditions that Spark pushes down to the
-scans, so no row is joined twice.  Hot non-NULL keys (a few heavy buyers)
-are split by adaptive execution's skew join, which ``local_session`` and any
-cluster config should leave enabled.
+would hash to one task: most orders are anonymous.  So a NULL key is replaced,
+for the join only, by a hash of another column of its row; the join condition
+still asks for a real key, so these rows match nothing and merely spread over
+all tasks.  Hot non-NULL keys (a few heavy buyers) are split by adaptive
+execution's skew join, which ``local_session`` and any cluster config should
+leave enabled.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes (no job runs)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(df: DataFrame) -> bool:
-    """True when the size estimate is under the session's broadcast threshold."""
-    limit = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("b"))
-    return 0 <= estimated_bytes(df) <= limit if limit >= 0 else False
+    """True when the size estimate is under the session's broadcast threshold, whatever unit it is set in."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 0 <= estimated_bytes(df) <= limit
 
 
 def left_lookup(
@@ -41,28 +42,20 @@ def left_lookup(
 
     The result has ``df``'s columns followed by ``dim``'s other columns.  A
     dimension estimated small is broadcast.  Otherwise, when ``key`` can be
-    NULL, those rows skip the shuffle.  Pass ``nulls_possible=False`` when the
-    key is never NULL, so the join keeps an existing partitioning on ``key``.
+    NULL, those rows are dealt by the first other column of ``df``.  Pass
+    ``nulls_possible=False`` when the key is never NULL, so the join keeps an
+    existing partitioning on ``key``.
     """
     dim_key = dim_key or key
-    dim_cols = [c for c in dim.columns if c != dim_key]
-    dim_types = {f.name: f.dataType for f in dim.schema.fields}
-
-    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        l, r = left.alias("_lk_l"), right.alias("_lk_r")
-        on = F.col(f"_lk_l.`{key}`") == F.col(f"_lk_r.`{dim_key}`")
-        out = l.join(r, on, "left")
-        return out.select(
-            *[F.col(f"_lk_l.`{c}`").alias(c) for c in df.columns],
-            *[F.col(f"_lk_r.`{c}`").alias(c) for c in dim_cols],
-        )
-
-    if is_small(dim):
-        return joined(df, F.broadcast(dim))
-    if not nulls_possible:
-        return joined(df, dim)
-    matched = joined(df.where(F.col(key).isNotNull()), dim)
-    unmatched = df.where(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(dim_types[c]).alias(c) for c in dim_cols]
+    small = is_small(dim)
+    left, right = df.alias("_lk_l"), (F.broadcast(dim) if small else dim).alias("_lk_r")
+    own, other = F.col(f"_lk_l.`{key}`"), F.col(f"_lk_r.`{dim_key}`")
+    on = own == other
+    spread_by = next((c for c in df.columns if c != key), None)
+    if nulls_possible and not small and spread_by:
+        spread = F.xxhash64(F.col(f"_lk_l.`{spread_by}`")).cast(df.schema[key].dataType)
+        on = (F.coalesce(own, spread) == other) & own.isNotNull()
+    return left.join(right, on, "left").select(
+        *[F.col(f"_lk_l.`{c}`").alias(c) for c in df.columns],
+        *[F.col(f"_lk_r.`{c}`").alias(c) for c in dim.columns if c != dim_key],
     )
-    return matched.unionByName(unmatched)

@@ -5,8 +5,8 @@ are range-partitioned on the full sort key, sorted inside each partition and
 written once as Parquet to a fresh folder under the shared checkpoint folder
 (range bounds are sampled, so the layout must be pinned before it is
 counted).  Reading it back, each row knows its file and its position in that
-file (``_metadata.row_index``); files are named by task, so their order is
-the range order.  Counting rows per (file, group) gives a small table whose
+file (``_metadata.row_index``); files carry the number of their task, and its
+order is the range order.  Counting rows per (file, group) gives a small table whose
 running offsets, added to a row's position, are its exact zero-based rank.
 Ties never pile up in one task because the sort key always ends in a unique
 column, and the written table survives the loss of any executor.
@@ -27,6 +27,11 @@ def _idiv(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
+def task_number(file_name: Column) -> Column:
+    """The number of the task that wrote a Parquet part file, whatever its number of digits."""
+    return F.regexp_extract(file_name, r"^part-(\d+)", 1).cast("bigint")
+
+
 def rank_rows(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -49,7 +54,7 @@ def rank_rows(
     numbered = (
         spark.read.schema(df.schema)
         .parquet(pinned_at)
-        .withColumn("_file", F.col("_metadata.file_name"))
+        .withColumn("_file", task_number(F.col("_metadata.file_name")))
         .withColumn("_pos", F.col("_metadata.row_index"))
     )
     gcols = list(group_cols)

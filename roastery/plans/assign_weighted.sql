@@ -1,4 +1,4 @@
-, u AS (SELECT CustomerId AS customer_id,
+WITH u AS (SELECT CustomerId AS customer_id,
                CAST(('0x' || substr(md5('42|level|' || CAST(CustomerId AS VARCHAR)), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 AS u
         FROM shop_customers)
 SELECT customer_id, u,

@@ -1,4 +1,4 @@
-, o AS (SELECT DISTINCT OrderId, OrderDate FROM shop_orders)
+WITH o AS (SELECT DISTINCT OrderId, OrderDate FROM shop_orders)
 SELECT p.period, CAST(p.days AS BIGINT) AS days, count(o.OrderId) AS orders,
        CAST(count(o.OrderId) AS DOUBLE) / p.days AS orders_per_day
 FROM (VALUES ('slow', 96), ('normal', 1000)) p(period, days)

@@ -76,7 +76,8 @@ def category_breakdown(sales: DataFrame) -> DataFrame:
 def product_mix_share(sales: DataFrame) -> DataFrame:
     """Orders per basket label and their share of all orders."""
     per_label = sales.groupBy("product_mix_type").agg(_orders().alias("orders"))
-    all_orders = sales.select(F.countDistinct("order_id").alias("n")).scalar()
+    # An order has one label, so the counts add up to all orders.
+    all_orders = F.sum("orders").over(Window.partitionBy(F.lit(0)))
     return per_label.withColumn(
         "order_share", F.when(all_orders > 0, F.col("orders").cast("double") / all_orders.cast("double"))
     )
@@ -184,7 +185,7 @@ def approx_order_value_percentiles(sales: DataFrame, accuracy: int = PERCENTILE_
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("value")
     )
     per_store = orders.groupBy("store_name").agg(
-        F.countDistinct("order_id").cast("bigint").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.percentile_approx("value", [0.5, 0.9], accuracy).alias("q"),
     )
     return per_store.select(
@@ -238,7 +239,8 @@ def store_day_anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD)
 
     Per (store, weekday) the usual revenue is the median day and the spread
     the median absolute deviation (MAD) of days from it; a day more than
-    ``threshold`` MADs away is reported as ``high`` or ``low``.  Medians are
+    ``threshold`` MADs away is reported as ``high`` or ``low``, so where most days
+    are equal every other day is.  Medians are
     exact: a (store, weekday) group holds one row per calendar day, so its
     size is bounded by the calendar however many lines the store sells.
     """
@@ -258,7 +260,7 @@ def store_day_anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD)
     with_usual = per_group(daily, F.col("revenue").cast("double"), "usual_revenue")
     with_dev = with_usual.withColumn("deviation", F.col("revenue").cast("double") - F.col("usual_revenue"))
     scored = per_group(with_dev, F.abs(F.col("deviation")), "mad")
-    unusual = (F.col("mad") > 0) & (F.abs(F.col("deviation")) > F.lit(threshold) * F.col("mad"))
+    unusual = F.abs(F.col("deviation")) > F.lit(threshold) * F.col("mad")
     return scored.where(unusual).select(
         "store_name",
         "order_date",

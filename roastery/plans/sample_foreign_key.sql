@@ -1,4 +1,4 @@
-, t AS (SELECT CustomerId, row_number() OVER (ORDER BY CustomerId) AS k FROM (SELECT DISTINCT CustomerId FROM shop_customers))
+WITH t AS (SELECT CustomerId, row_number() OVER (ORDER BY CustomerId) AS k FROM (SELECT DISTINCT CustomerId FROM shop_customers))
 , m AS (SELECT count(*) AS m FROM t)
 , o AS (SELECT order_id,
                CAST(('0x' || substr(md5('42|link|' || CAST(order_id AS VARCHAR)), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 AS u1,

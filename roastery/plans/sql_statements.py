@@ -1,8 +1,7 @@
-"""DuckDB statements that state what each query returns, used to test the Spark plans.
+"""DuckDB statements for the queries that one short statement over the raw tables can describe.
 
-Each ``<name>.sql`` in this folder is appended to the star-schema prelude
-``star_schema.sql`` and runs over views named as the raw tables.  Checks use
-``as_of = 2025-01-01``, which the statements carry as a literal.
+Each ``<name>.sql`` in this folder runs over views named as the raw tables; the
+tests compare the Spark result with it.
 """
 
 from __future__ import annotations
@@ -10,14 +9,11 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PRELUDE = "star_schema.sql"
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.name != _PRELUDE)
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def statement(name: str) -> str:
-    body = (_HERE / f"{name}.sql").read_text()
-    prelude = (_HERE / _PRELUDE).read_text()
-    return f"{prelude}\n{body}"
+    return (_HERE / f"{name}.sql").read_text()

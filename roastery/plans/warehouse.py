@@ -9,10 +9,11 @@ stored too, without stopping the build.
 
 The incremental refresh merges new deliveries into the raw tables and then
 reworks only the orders they touch.  A fact line depends on its order's
-header rows, its lines and its buyer's customer rows (products and stores
-are not delivered), so the touched orders are: orders delivered, orders of
-delivered lines (the new order, and the old one as the previous fact
-records it) and every order of a delivered customer.  The applied
+header rows, its lines, its buyer's customer rows, its product and its store,
+so the touched orders are: orders delivered, orders of delivered lines (the new
+order, and the old one as the previous fact records it), every order of a
+delivered customer and every order with a product or store that has changed
+since the last build.  The applied
 deliveries are recorded last, so a run stopped part-way is redone in full.  Fact and sales-mart rows of untouched orders are kept
 as stored; those of touched orders are rebuilt from the merged raw tables.
 The customer mart depends on every buyer through the quintiles and is
@@ -133,7 +134,14 @@ def daily_incremental_refresh(
         "batch_id",
         "left_semi",
     )
-    has_build = store.exists("fact_order_details")
+    has_build = store.exists("flat_customer_metrics")
+    if has_build:
+        products_dim, stores_dim = star.dim_product(recorded.products), star.dim_store(recorded.stores)
+        new_products = _changed(store.read("dim_product"), products_dim, "product_id")
+        new_stores = _changed(store.read("dim_store"), stores_dim, "store_id")
+        same_day = store.read("dim_date").agg(F.max("date")).first()[0] == as_of
+        if not new_ids and same_day and new_products.isEmpty() and new_stores.isEmpty():
+            return _row_counts(store, BUILT_TABLES)
 
     after_lazy = merged_raw(recorded, applied_landing)
     for table in deliveries.ID_COLUMNS:
@@ -155,7 +163,12 @@ def daily_incremental_refresh(
         table: deliveries.latest_per_id(deliveries.delivered_rows(new_landing, table, skip_repeats=False), table)
         for table in deliveries.ID_COLUMNS
     }
-    touched = _touched_orders(after, latest)
+    touched = (
+        _touched_orders(after, latest)
+        .unionByName(after.order_details.join(new_products, F.col("ProductId") == F.col("product_id"), "left_semi").select("OrderId"))
+        .unionByName(after.orders.join(new_stores, F.col("StoreId") == F.col("store_id"), "left_semi").select("OrderId"))
+        .distinct()
+    )
     # Lines a delivery moved away from an order: the previous fact still holds
     # them under their old order, whatever the raw tables say after a restart.
     moved_from = (
@@ -173,9 +186,7 @@ def daily_incremental_refresh(
 
     store.write("dim_customer", star.dim_customer(after.customers))
     store.write("dim_order", star.dim_order(after.orders))
-    store.write("dim_date", star.dim_date(spark, as_of))
     customers_dim, orders_dim = store.read("dim_customer"), store.read("dim_order")
-    products_dim, stores_dim = store.read("dim_product"), store.read("dim_store")
 
     touched_orders = after.orders.join(touched, "OrderId", "left_semi")
     touched_lines = after.order_details.join(touched, "OrderId", "left_semi")
@@ -197,11 +208,20 @@ def daily_incremental_refresh(
     )
     store.write("flat_order_details", kept_sales.unionByName(fresh_sales))
     store.write("flat_customer_metrics", marts.flat_customer_metrics(fact, customers_dim, as_of))
+    # These tell the next run what has been dealt with, so they come last.
+    store.write("dim_product", products_dim)
+    store.write("dim_store", stores_dim)
+    store.write("dim_date", star.dim_date(spark, as_of))
     _record_applied(store, new_ids)
     touched_keys.unpersist()
     return _row_counts(store, BUILT_TABLES)
 
 
+def _changed(stored: DataFrame, current: DataFrame, id_col: str) -> DataFrame:
+    """Ids of a dimension's rows that were added, removed or changed since the stored build."""
+    return stored.exceptAll(current).unionByName(current.exceptAll(stored)).select(id_col).distinct()
+
+
 def _touched_orders(after: RawTables, latest: dict[str, DataFrame]) -> DataFrame:
     """Order ids whose fact lines can change: delivered orders, orders of
     delivered lines and every order of a delivered customer."""
@@ -223,20 +243,18 @@ def _record_applied(store: TableStore, batch_ids) -> None:
 def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
     """Publish each built table as CSV with a header, one folder per table under ``target``.
 
-    Fields with a comma, quote or line break are quoted with inner quotes
-    doubled, NULL is an empty field, dates are ``yyyy-MM-dd`` and decimals
-    keep their scale.  Each export of a table is a new committed folder
-    ``<target>/<table>/v-<time>-<token>`` that supersedes the earlier ones
-    (``latest_export`` finds it); earlier exports are left in place rather
-    than deleted, so a reader never sees a half-written folder.  Returns the
-    rows written per table, counted by reading the export back.
+    ``<target>/<table>`` holds the table's files and nothing else, so any CSV
+    reader can take it.  Nothing is ever deleted here: a folder that exists
+    stops the export, and each export gets a ``target`` of its own.  Fields with
+    a comma, quote or line break are quoted with inner quotes doubled, NULL is
+    an empty field, dates are ``yyyy-MM-dd`` and decimals keep their scale.
+    Returns the rows written per table, counted by reading the export back.
     """
     spark = store.spark
-    published = TableStore(spark, target)
     out = None
     for name in names:
         df = store.read(name)
-        path = published.new_snapshot_path(name)
+        path = f"{target.rstrip('/')}/{name}"
         (
             df.write.mode("errorifexists")
             .option("header", True)
@@ -260,11 +278,6 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
     return out
 
 
-def latest_export(spark: SparkSession, target: str, name: str) -> str | None:
-    """Folder of the newest committed CSV export of ``name`` under ``target``."""
-    return TableStore(spark, target).snapshot_path(name)
-
-
 # Read-side NULL marker: a control character that never occurs in the data,
 # so that only an unquoted empty field reads as NULL and ``""`` stays empty text.
 _READ_NULL_MARKER = "\u0001"

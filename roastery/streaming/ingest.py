@@ -4,7 +4,7 @@ Deliveries land as Parquet files of CSV lines (``csv_landing`` rows) in a
 folder; a file stream picks them up as they arrive.  ``foreachBatch`` handles
 each micro-batch:
 
-1. its lines are logged under the micro-batch id in an append-only log of the
+1. its lines are logged under the stream's and the micro-batch's id in an append-only log of the
    ``TableStore`` (a replayed micro-batch after a restart finds its entry
    already committed, so nothing is logged twice), together with the typed
    valid rows, the quarantine and the per-file counts;
@@ -47,7 +47,9 @@ def landing_stream(
 
 
 def _log_micro_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
-    entry = f"epoch-{epoch_id:012d}"
+    # A stream keeps its id as long as it keeps its progress folder.
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    entry = f"stream-{stream}-epoch-{epoch_id:012d}"
     if entry in store.entries(deliveries.COUNTS_LOG):
         return
     lines = conform(batch, LANDING_SCHEMA)
@@ -61,8 +63,8 @@ def _log_micro_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None
 
 
 def logged_lines(store: TableStore) -> DataFrame:
-    """All landing lines of committed micro-batches."""
-    return deliveries.read_landed(store, LINES_LOG, LANDING_SCHEMA)
+    """All landing lines of committed micro-batches, each once however many streams logged it."""
+    return deliveries.read_landed(store, LINES_LOG, LANDING_SCHEMA).distinct()
 
 
 def logged_rows(store: TableStore, table: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from roastery import jobs
@@ -47,3 +49,20 @@ def test_filters_reach_the_scans(spark, data_root):
     text = plan_text(jobs.filtered_daily_revenue(spark, str(data_root / "sf0.001")))
     assert "OrderDate" in text and "EqualTo(OrderType,Takeaway)" in text
     assert "In(StoreName" in text
+
+
+@pytest.mark.parametrize("limit", ["-1", "64m"])
+def test_large_dimensions_are_joined_once(spark, data_root, limit):
+    folder = str(data_root / "sf0.001")
+    expected = Counter(map(tuple, jobs.flat_order_details(spark, folder).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        df = jobs.flat_order_details(spark, folder)
+        text = plan_text(df)
+        assert Counter(map(tuple, df.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Union" not in text
+    # The fact resolves its buyers, once for the lines and once for the basket labels, and the mart widens each line.
+    assert text.count("shop_customers.parquet") == 3

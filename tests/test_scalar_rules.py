@@ -62,4 +62,4 @@ def test_surrogate_key_is_md5_of_digits(spark):
     got = [r[0] for r in df.select(surrogate_key("id")).collect()]
     assert got[0] == "c4ca4238a0b923820dcc509a6f75849b"
     assert got[1] == "cfcd208495d565ef66e7dff9f98764da"
-    assert got[3] is not None and len(set(got)) == 4
+    assert got[3] is None and len(set(got)) == 4
