@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import quality, sampling
-from roastery.plans import customer_reports, deliveries, history, marts, orders, sales_reports, star, warehouse
+from roastery.plans import cleaning, customer_reports, deliveries, history, marts, orders, sales_reports, star, warehouse
 from roastery.session import scratch_path
 from roastery.sources.raw import RawTables, read_table
 from roastery.sources.store import TableStore
@@ -158,6 +158,20 @@ def filtered_customer_report(
     return customer_reports.selected_segments(customer_reports.filter_customers(metrics, chosen, s["dim_customer"]))
 
 
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging all deliveries changes in revenue already reported."""
+    recorded = RawTables.read(spark, folder)
+
+    def sales(raw: RawTables) -> DataFrame:
+        s = star.star_schema(raw)
+        return marts.flat_order_details(
+            s["fact_order_details"], s["dim_customer"], s["dim_order"], s["dim_product"], s["dim_store"]
+        )
+
+    merged = warehouse.merged_raw(recorded, _landing(spark, folder))
+    return sales_reports.revenue_restatement(sales(recorded), sales(merged))
+
+
 def order_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.order_type_mix(_sales(spark, folder))
 
@@ -426,6 +440,10 @@ def load_csv_delivery(
     return deliveries.load_csv_delivery(landing, chosen, _store(spark, folder, "load", target))
 
 
+def stage_clean_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return cleaning.stage_clean_tables(RawTables.read(spark, folder), _store(spark, folder, "clean", target))
+
+
 # Warehouse jobs.  A scheduler passes one lasting ``target``; each run then
 # replaces or continues what the earlier ones stored there.
 

@@ -271,3 +271,19 @@ def store_day_anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD)
         "mad",
         F.when(F.col("deviation") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )
+
+
+def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders and revenue per month and store in two states of the sales mart, and the change of revenue."""
+    sides = {"before": before, "after": after}
+    keys = ["order_date", "store_name", "order_id", "total_amount"]
+    tagged = [df.select(*keys, F.lit(side).alias("side")) for side, df in sides.items()]
+
+    def of(side: str, column: str) -> Column:
+        return F.when(F.col("side") == side, F.col(column))
+
+    both = tagged[0].unionByName(tagged[1]).groupBy(month_start("order_date").alias("month"), "store_name").agg(
+        *[F.countDistinct(of(side, "order_id")).alias(f"orders_{side}") for side in sides],
+        *[F.coalesce(F.sum(of(side, "total_amount")), F.lit(0)).cast(REVENUE).alias(f"revenue_{side}") for side in sides],
+    )
+    return both.withColumn("revenue_change", (F.col("revenue_after") - F.col("revenue_before")).cast(REVENUE))
