@@ -95,7 +95,9 @@ def running_totals(values: Column, block: int = 256) -> Column:
     def joined(parts: Column) -> Column:
         sums = F.transform(parts, lambda p: F.aggregate(p, F.lit(0).cast(LONG), lambda a, v: a + v))
         before = F.concat(F.array(F.lit(0).cast(LONG)), _running(sums, F.lit(0)))
-        return F.flatten(F.transform(F.arrays_zip(parts.alias("p"), before.alias("b")), lambda z: F.when(z["p"].isNotNull(), _running(z["p"], z["b"])).otherwise(F.array().cast(f"array<{LONG}>"))))
+        # There is one more running total than there are blocks.
+        known = F.slice(before, F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, known, _running))
 
     return F.when(F.size(values) > 0, let(let(values, blocks), joined)).otherwise(F.array().cast(f"array<{LONG}>"))
 

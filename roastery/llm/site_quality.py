@@ -112,7 +112,9 @@ def site_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             x = np.array([features(t) for t in utf8(batch["text"])]).reshape(len(batch), -1)
             scores = np.clip(1 / (1 + np.exp(-x @ weights)), EDGE, 1 - EDGE) if len(batch) else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["host"], batch["path"], pa.array(scores)], ["doc_id", "host", "path", "text_score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["host"], batch["path"], pa.array(scores)], ["doc_id", "host", "path", "text_score"]
+            )
 
     kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "host", "path")}
     scored = docs.select("doc_id", "host", "path", "text").mapInArrow(
