@@ -110,7 +110,7 @@ def flat_order_details(
     ``order_key``, so the fact is shuffled once for both and adaptive
     execution can split a hot order in either join.  Product and store
     lookups are small and Spark broadcasts them by size; the customer lookup
-    routes the many anonymous lines around its shuffle.
+    spreads the many anonymous lines over all tasks.
     """
     with_product = left_lookup(
         fact,
