@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # outside any quoted field.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# \z, unlike $, does not overlook a line end after the value.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+POSITION_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 BOOLEAN_WORDS = ("true", "false")
 
 
@@ -52,5 +54,9 @@ def amount_problem(field: Column, type_: str) -> Column:
     return F.when(~fits, F.lit("bad_amount"))
 
 
+def position_problem(field: Column) -> Column:
+    return F.when(~field.rlike(POSITION_PATTERN), F.lit("bad_position"))
+
+
 def boolean_problem(field: Column) -> Column:
     return F.when(~F.lower(field).isin(*BOOLEAN_WORDS), F.lit("bad_boolean"))

@@ -1,8 +1,8 @@
 """One entry per query: ``job(spark, folder)`` reads a folder of tables and returns a DataFrame.
 
 ``folder`` holds the raw tables as ``<name>.parquet`` (``shop_customers``,
-``shop_products``, ``shop_stores``, ``shop_orders``, ``shop_order_details``
-and ``csv_landing``).  Every job reads those tables in full and builds what
+``shop_products``, ``shop_stores``, ``shop_orders``, ``shop_order_details``,
+``csv_landing`` and ``till_exports``).  Every job reads those tables in full and builds what
 it needs from them; none keeps state between calls, so each can be run on
 its own by a scheduler.  ``as_of`` defaults to the day after the recorded
 history ends, which makes the results repeatable; pass another date for a
@@ -18,7 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import quality, sampling
-from roastery.plans import cleaning, customer_reports, deliveries, history, marts, orders, sales_reports, star, warehouse
+from roastery.plans import (
+    cleaning,
+    customer_reports,
+    deliveries,
+    forecast,
+    history,
+    marts,
+    orders,
+    sales_reports,
+    star,
+    till_exports,
+    warehouse,
+)
 from roastery.session import scratch_path
 from roastery.sources.raw import RawTables, read_table
 from roastery.sources.store import TableStore
@@ -291,6 +303,13 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers)
 
 
+def as_sold_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    return orders.as_sold_order_details(
+        raw.orders, raw.order_details, product_history(spark, folder), history.customer_level_history(raw.customers)
+    )
+
+
 def till_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables.read(spark, folder)
     totals = orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers)
@@ -301,6 +320,14 @@ def period_order_rates(spark: SparkSession, folder: str) -> DataFrame:
     return orders.period_order_rates(RawTables.read(spark, folder).orders)
 
 
+# The last four weeks of the recorded history, so that forecasts can be held against what came.
+DEFAULT_FORECAST_CUTOFF = dt.date(2024, 12, 4)
+
+
+def store_demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date = DEFAULT_FORECAST_CUTOFF) -> DataFrame:
+    return forecast.store_demand_forecast(RawTables.read(spark, folder).orders, cutoff)
+
+
 def sequential_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     return orders.sequential_order_ids(RawTables.read(spark, folder).orders)
 
@@ -440,6 +467,16 @@ def load_csv_delivery(
     return deliveries.load_csv_delivery(landing, chosen, _store(spark, folder, "load", target))
 
 
+def load_till_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return till_exports.load_till_exports(
+        read_table(spark, folder, "till_exports"), _store(spark, folder, "till-exports", target)
+    )
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return till_exports.product_history(read_table(spark, folder, "till_exports"))
+
+
 def stage_clean_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     return cleaning.stage_clean_tables(RawTables.read(spark, folder), _store(spark, folder, "clean", target))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.money import parse_discount_level, round_money
@@ -104,6 +104,61 @@ def order_totals(
     )
 
 
+def _versions(history: DataFrame, key: str, value: str) -> DataFrame:
+    """All versions of a key in one array, by their first day; a NULL day is the beginning of time.
+
+    A key has at most one version per day, so the arrays stay short.
+    """
+    since = F.coalesce("valid_from", F.to_date(F.lit("0001-01-01"))).alias("since")
+    version = F.struct(since, F.col(value).alias("value"))
+    return history.groupBy(key).agg(F.array_sort(F.collect_list(version)).alias(f"{value}_versions"))
+
+
+def _in_force(versions: str, day: str) -> Column:
+    """The value of the latest version begun by ``day``, or of the earliest when all begin later."""
+    begun = F.filter(versions, lambda v: v["since"] <= F.col(day))
+    return F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at(versions, F.lit(1)))["value"]
+
+
+def as_sold_order_details(
+    orders: DataFrame, order_details: DataFrame, product_history: DataFrame, level_history: DataFrame
+) -> DataFrame:
+    """Each order line at the product price and the buyer's level in force on its order date.
+
+    Unlike in the fact, a later price or level leaves earlier sales as they
+    were, and repeated raw rows count once.  Lines without a header are left out.
+    """
+    heads = orders.select(
+        F.col("OrderId").alias("order_id"), F.col("OrderDate").alias("order_date"), F.col("CustomerId").alias("customer_id")
+    ).dropDuplicates(["order_id"])
+    lines = order_details.select(
+        F.col("OrderDetailId").alias("order_detail_id"),
+        F.col("OrderId").alias("order_id"),
+        F.col("ProductId").alias("product_id"),
+        F.col("Quantity").alias("quantity"),
+    )
+    # Copies of a line share its order, so they are dropped where the join has put them.
+    sold = lines.join(heads, "order_id").dropDuplicates(["order_id", "order_detail_id"])
+    sold = left_lookup(sold, _versions(product_history, "product_id", "price"), "product_id", nulls_possible=False)
+    sold = left_lookup(sold, _versions(level_history, "customer_id", "level_of_discount"), "customer_id")
+    rate = F.coalesce(_in_force("level_of_discount_versions", "order_date"), F.lit(0)).cast("decimal(5,4)")
+    priced = sold.withColumn("price", _in_force("price_versions", "order_date")).withColumn("discount_rate", rate)
+    priced = priced.withColumn("sub_total", (F.col("quantity") * F.col("price")).cast("decimal(21,2)"))
+    discount = (F.col("sub_total") * F.col("discount_rate")).cast("decimal(27,6)")
+    return priced.select(
+        "order_detail_id",
+        "order_id",
+        "order_date",
+        "product_id",
+        "quantity",
+        "price",
+        "discount_rate",
+        "sub_total",
+        discount.alias("discount_amount"),
+        (F.col("sub_total") - discount).cast("decimal(28,6)").alias("total_amount"),
+    )
+
+
 # Recorded field -> computed field, in the order mismatches are listed.
 TILL_FIELDS = [
     ("SubTotal", "sub_total"),

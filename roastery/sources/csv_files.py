@@ -13,18 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roastery.sources.raw import RAW_SCHEMAS
+from roastery.sources.raw import EXPORT_FILES, RAW_SCHEMAS
 from roastery.sources.store import TableStore
 
-# File name in a delivery folder -> raw table it replaces.
-EXPORT_FILES = {
-    "Customers.csv": "shop_customers",
-    "Products.csv": "shop_products",
-    "Stores.csv": "shop_stores",
-    "Orders.csv": "shop_orders",
-    "OrderDetails.csv": "shop_order_details",
-}
-
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header, ``"`` quoting and a fixed schema; bad values raise."""

@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roastery.functions import csv_text
-from roastery.sources.raw import CSV_FILE_TABLES, RAW_SCHEMAS
+from roastery.sources.raw import CSV_FILE_TABLES, EXPORT_FILES, RAW_SCHEMAS
 
-# Columns that may not be empty, per file: the first column of each file plus
-# the order date and the line's order and product.
+# Columns that may not be empty, per file.
 REQUIRED_COLUMNS = {
     "Customers.csv": {"CustomerId"},
     "Orders.csv": {"OrderId", "OrderDate"},
     "OrderDetails.csv": {"OrderDetailId", "OrderId", "ProductId"},
+    "Products.csv": {"ProductId", "ProductName"},
+    "Stores.csv": {"StoreId", "StoreName", "City", "Address"},
 }
 
+# A file's lines meet its header in this many groups, so that one large file doesn't fall to one task.
+FILE_SHARES = 64
+
 
 @dataclass(frozen=True)
 class FieldSpec:
@@ -37,7 +41,7 @@ class FieldSpec:
 
 
 def file_spec(file_name: str) -> list[FieldSpec]:
-    schema = RAW_SCHEMAS[CSV_FILE_TABLES[file_name]]
+    schema = RAW_SCHEMAS[EXPORT_FILES[file_name]]
     required = REQUIRED_COLUMNS[file_name]
     return [FieldSpec(f.name, f.dataType, f.name in required) for f in schema.fields]
 
@@ -54,6 +58,8 @@ def _problem(field: Column, spec: FieldSpec) -> Column:
         bad = csv_text.amount_problem(field, t.simpleString())
     elif isinstance(t, T.BooleanType):
         bad = csv_text.boolean_problem(field)
+    elif isinstance(t, T.DoubleType):
+        bad = csv_text.position_problem(field)
     else:
         bad = F.lit(None).cast("string")
     missing = F.lit("missing") if spec.required else F.lit(None).cast("string")
@@ -64,7 +70,7 @@ def _typed(field: Column, spec: FieldSpec) -> Column:
     """Typed value of a field that passed its check (NULL when empty)."""
     t = spec.data_type
     present = field != ""
-    if isinstance(t, (T.LongType, T.IntegerType, T.DecimalType)):
+    if isinstance(t, (T.LongType, T.IntegerType, T.DecimalType, T.DoubleType)):
         value = field.try_cast(t)
     elif isinstance(t, T.DateType):
         value = F.try_to_date(field, "yyyy-MM-dd")
@@ -85,20 +91,26 @@ def prepare_lines(landing: DataFrame) -> DataFrame:
     )
 
 
-def check_lines(landing: DataFrame) -> DataFrame:
+def check_lines(landing: DataFrame, files: dict[str, str] = CSV_FILE_TABLES) -> DataFrame:
     """Every non-empty line with ``reason`` and ``column_name`` of its first failure.
 
+    ``files`` names the files a delivery may hold; lines of others fail.
     Header lines are kept, flagged ``is_header``, so that a file with no data
     lines still shows up in the counts.  Valid data lines have NULL reason.
     """
     prepared = prepare_lines(landing)
     headers = prepared.where(F.col("line_no") == 1).select(
-        "batch_id", "file_name", F.size("fields").alias("header_fields"), F.col("fields").alias("header")
+        "batch_id",
+        "file_name",
+        F.size("fields").alias("header_fields"),
+        F.col("fields").alias("header"),
+        F.explode(F.sequence(F.lit(0), F.lit(FILE_SHARES - 1))).alias("_share"),
     )
-    lines = prepared.join(headers, ["batch_id", "file_name"], "left")
+    shared = prepared.withColumn("_share", F.pmod(F.col("line_no"), F.lit(FILE_SHARES)))
+    lines = shared.join(headers, ["batch_id", "file_name", "_share"], "left")
     n = F.size("fields")
     failure = None
-    for file_name in CSV_FILE_TABLES:
+    for file_name in files:
         specs = file_spec(file_name)
         first_bad = F.coalesce(
             *[

@@ -74,6 +74,15 @@ CSV_FILE_TABLES = {
     "OrderDetails.csv": "shop_order_details",
 }
 
+# The files of a full till export, in the order they load -> the raw table each replaces.
+EXPORT_FILES = {
+    "Customers.csv": "shop_customers",
+    "Orders.csv": "shop_orders",
+    "Products.csv": "shop_products",
+    "OrderDetails.csv": "shop_order_details",
+    "Stores.csv": "shop_stores",
+}
+
 LANDING_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -83,6 +92,18 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("delivered_at", T.TimestampType()),
     ]
 )
+TILL_EXPORTS_SCHEMA = T.StructType(
+    [
+        T.StructField("export_id", T.LongType()),
+        T.StructField("export_date", T.DateType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+# Every table with a known schema, as stored in a folder.
+TABLE_SCHEMAS = RAW_SCHEMAS | {"csv_landing": LANDING_SCHEMA, "till_exports": TILL_EXPORTS_SCHEMA}
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -97,7 +118,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     runs, and columns are matched by name, so extra columns are ignored.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = RAW_SCHEMAS.get(name) or (LANDING_SCHEMA if name == "csv_landing" else None)
+    schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
