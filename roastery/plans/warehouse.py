@@ -129,11 +129,6 @@ def daily_incremental_refresh(
     applied = store.read_log(APPLIED_LOG, APPLIED_SCHEMA)
     new_landing = landing.join(applied, "batch_id", "left_anti")
     new_ids = [r["batch_id"] for r in new_landing.select("batch_id").distinct().collect()]
-    applied_landing = landing.join(
-        store.spark.createDataFrame([(int(b),) for b in new_ids], APPLIED_SCHEMA).unionByName(applied),
-        "batch_id",
-        "left_semi",
-    )
     has_build = store.exists("flat_customer_metrics")
     if has_build:
         products_dim, stores_dim = star.dim_product(recorded.products), star.dim_store(recorded.stores)
@@ -143,9 +138,9 @@ def daily_incremental_refresh(
         if not new_ids and same_day and new_products.isEmpty() and new_stores.isEmpty():
             return _row_counts(store, BUILT_TABLES)
 
-    after_lazy = merged_raw(recorded, applied_landing)
-    for table in deliveries.ID_COLUMNS:
-        store.write(table, after_lazy.by_name()[table])
+    deliveries.ingest_csv_batches(landing, store)
+    for table, merged in deliveries.merged_tables(store, recorded).items():
+        store.write(table, merged)
     after = RawTables(
         customers=store.read("shop_customers", RAW_SCHEMAS["shop_customers"]),
         products=recorded.products,
@@ -159,9 +154,12 @@ def daily_incremental_refresh(
         _record_applied(store, new_ids)
         return counts
 
+    new = spark.createDataFrame([(int(b),) for b in new_ids], APPLIED_SCHEMA)
     latest = {
-        table: deliveries.latest_per_id(deliveries.delivered_rows(new_landing, table, skip_repeats=False), table)
-        for table in deliveries.ID_COLUMNS
+        table: deliveries.latest_per_id(
+            deliveries.read_landed(store, log, deliveries.landed_schema(table)).join(new, "batch_id", "left_semi"), table
+        )
+        for table, log in deliveries.INGEST_LOGS.items()
     }
     touched = (
         _touched_orders(after, latest)

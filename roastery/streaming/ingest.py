@@ -4,10 +4,9 @@ Deliveries land as Parquet files of CSV lines (``csv_landing`` rows) in a
 folder; a file stream picks them up as they arrive.  ``foreachBatch`` handles
 each micro-batch:
 
-1. its lines are logged under the stream's and the micro-batch's id in an append-only log of the
-   ``TableStore`` (a replayed micro-batch after a restart finds its entry
-   already committed, so nothing is logged twice), together with the typed
-   valid rows, the quarantine and the per-file counts;
+1. its deliveries are validated and logged in the ``TableStore`` under the
+   stream's and the micro-batch's id (a replayed micro-batch after a restart
+   finds its entry already committed, so nothing is logged twice);
 2. the merged raw tables (or the sales board) are recomputed from the
    recorded tables and the logged typed rows of every delivery (each delivery
    is parsed once), with the same order-independent merge as the batch
@@ -26,11 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roastery.plans import deliveries
-from roastery.sources import landing as parser
 from roastery.sources.raw import LANDING_SCHEMA, RawTables, conform
 from roastery.sources.store import TableStore
 
-LINES_LOG = "landing_lines"
 BOARD_TABLE = "daily_store_revenue"
 
 
@@ -49,43 +46,7 @@ def landing_stream(
 def _log_micro_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
     # A stream keeps its id as long as it keeps its progress folder.
     stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    entry = f"stream-{stream}-epoch-{epoch_id:012d}"
-    if entry in store.entries(deliveries.COUNTS_LOG):
-        return
-    lines = conform(batch, LANDING_SCHEMA)
-    store.append(LINES_LOG, entry, lines)
-    checked = parser.check_lines(lines)
-    for table, log in deliveries.INGEST_LOGS.items():
-        rows = parser.valid_rows(checked, deliveries.TABLE_FILES[table])
-        store.append(log, entry, conform(rows, deliveries.landed_schema(table)))
-    store.append(deliveries.QUARANTINE_LOG, entry, conform(parser.rejected_lines(checked), deliveries.QUARANTINE_SCHEMA))
-    store.append(deliveries.COUNTS_LOG, entry, conform(parser.line_counts(checked), deliveries.COUNTS_SCHEMA))
-
-
-def logged_lines(store: TableStore) -> DataFrame:
-    """All landing lines of committed micro-batches, each once however many streams logged it."""
-    return deliveries.read_landed(store, LINES_LOG, LANDING_SCHEMA).distinct()
-
-
-def logged_rows(store: TableStore, table: str) -> DataFrame:
-    """Typed valid rows of ``table`` from committed micro-batches, repeated deliveries skipped.
-
-    Each delivery is parsed once, when its micro-batch is logged; only the
-    repeat check reads the logged lines again.
-    """
-    rows = deliveries.read_landed(store, deliveries.INGEST_LOGS[table], deliveries.landed_schema(table))
-    repeats = deliveries.repeated_deliveries(logged_lines(store)).select("batch_id")
-    return rows.join(repeats, "batch_id", "left_anti")
-
-
-def merged_tables(store: TableStore, recorded: RawTables) -> dict[str, DataFrame]:
-    """The recorded raw tables with every logged delivery merged in."""
-    return {
-        table: deliveries.merge_latest(
-            recorded.by_name()[table], deliveries.latest_per_id(logged_rows(store, table), table), table
-        )
-        for table in deliveries.ID_COLUMNS
-    }
+    deliveries.log_deliveries(conform(batch, LANDING_SCHEMA), store, f"stream-{stream}-epoch-{epoch_id:012d}")
 
 
 def start_ingest(
@@ -95,7 +56,7 @@ def start_ingest(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         _log_micro_batch(store, batch, epoch_id)
-        for table, merged in merged_tables(store, recorded).items():
+        for table, merged in deliveries.merged_tables(store, recorded).items():
             store.write(table, merged)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -142,7 +103,7 @@ def start_sales_board(
     def process(batch: DataFrame, epoch_id: int) -> None:
         _log_micro_batch(store, batch, epoch_id)
         board = board_from_rows(
-            logged_rows(store, "shop_orders"), logged_rows(store, "shop_order_details"), products
+            deliveries.logged_rows(store, "shop_orders"), deliveries.logged_rows(store, "shop_order_details"), products
         )
         store.write(BOARD_TABLE, board)
 
