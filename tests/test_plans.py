@@ -20,6 +20,7 @@ PLANNED = [
     "order_totals", "till_total_mismatches", "sequential_order_ids", "raw_duplicate_ids",
     "unmatched_references", "assign_weighted", "sample_foreign_key", "poisson_counts", "expand_rows",
     "rejected_csv_lines", "repeated_deliveries", "delivery_freshness", "store_day_anomalies", "rfm_score_drift",
+    "product_history", "as_sold_order_details", "store_demand_forecast",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
