@@ -26,6 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastery.session import checkpoint_dir
+
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id bigint, bundle string, frame bigint, offset bigint, length bigint"
@@ -124,6 +126,20 @@ class BundleReader:
         return zstandard.ZstdDecompressor().decompress(self.file.read_at(packed, at), max_output_size=plain)
 
 
+def with_first_page(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``first_id``, the smallest ``page_id`` with the same ``content``; NULL where no other row has it."""
+    checkpoint_dir(pages.sparkSession)
+    shared = (
+        pages.groupBy(F.col("content").alias("same"))
+        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select("same", "first_id")
+        # Once written, this side is dealt anew for the join, which can then split a payload that most pages have.
+        .checkpoint()
+    )
+    return pages.join(shared, F.col("content") == F.col("same"), "left")
+
+
 def write_bundles(
     pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", frame_bytes: int = 1 << 20, bundle_bytes: int = 1 << 30
 ) -> DataFrame:
@@ -137,8 +153,6 @@ def write_bundles(
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", body.alias("html"), F.sha2(body, 256).alias("content"))
-    first = pages.groupBy(F.col("content").alias("same")).agg(F.min("page_id").alias("first_id"))
-    joined = pages.join(first, F.col("content") == F.col("same"))
     revisits = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +172,7 @@ def write_bundles(
         if writer:
             writer.close()
 
-    index = joined.select("page_id", "url", "html", revisits.alias("refers_to")).mapInArrow(run, INDEX)
+    index = with_first_page(pages).select("page_id", "url", "html", revisits.alias("refers_to")).mapInArrow(run, INDEX)
     index.write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
