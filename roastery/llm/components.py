@@ -17,7 +17,8 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     around = links.unionByName(turned) if larger else links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = around.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("low"))
     low = low.select("node", F.least("node", "low").alias("low"))
-    joined = around.join(low, F.col("u") == F.col("node"))
+    # Inverted keys make Spark deal both sides anew, and only a fresh shuffle can split a node with very many links.
+    joined = around.join(low, F.bitwise_not("u") == F.bitwise_not("node"))
     if larger:
         moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     else:
@@ -28,7 +29,7 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``u``, ``v``).
+    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``u``, ``v``, both integers).
 
     Each step is written to the checkpoint folder, so the plan stays short and
     a lost executor costs one step.  Steps grow with the logarithm of the
