@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roastery.llm.text import SPACE, WORD, word_count
 from roastery.session import checkpoint_dir
 
-BUCKETS = 1024
+BUCKETS = 1 << 16  # parts of a source; one task orders the documents of a part
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int], max_passes: int) -> DataFrame:
@@ -101,6 +101,8 @@ def mix_sources(
     sized = docs.select(
         F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
         "source",
+        # Equal for two NULL sources, so a join on it needs no second shuffle of the texts.
+        F.struct("source").alias("key"),
         word_count(F.col("text")).alias("size"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     ).withColumn("bucket", F.pmod(F.xxhash64("draw"), F.lit(BUCKETS)))
@@ -135,15 +137,15 @@ def mix_sources(
         placed.withColumn("offset", F.coalesce(F.sum("words").over(in_shard), F.lit(0)))
         .join(shards, F.col("source").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("of_shard")))
         .select(
-            F.col("source").alias("name"), F.col("bucket").alias("of_bucket"), "offset", "source_size", "target",
+            F.struct("source").alias("of_key"), F.col("bucket").alias("of_bucket"), "offset", "source_size", "target",
             "passes", "from", "to", F.col("shard_words").cast("bigint").alias("around"),
         )
         .checkpoint()
     )
 
-    before = Window.partitionBy("source", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     laid = sized.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    laid = laid.join(plan, F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("of_bucket")))
+    laid = laid.join(plan, (F.col("key") == F.col("of_key")) & (F.col("bucket") == F.col("of_bucket")))
     start = F.col("offset") + F.col("before")
 
     def part(turn: int) -> Column:
