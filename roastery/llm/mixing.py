@@ -84,7 +84,7 @@ def mix_sources(
     weights: Sequence[int] = (5, 2, 1),
     max_passes: int = 3,
     block_words: int = 8,
-    shard_words: int = 4_000_000,
+    shard_words: int = 500_000,
     seed: int = 17,
 ) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``, ``source``) with what the mix takes of it.
