@@ -82,7 +82,7 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = quality_rules.judge(docs, measures=figures)
     return judged.select(
-        "doc_id", *figures, failed.alias("base_failed"), (~failed & F.col("failed_rule").isNull()).alias("kept"), "failed_rule"
+        "doc_id", *figures, failed.alias("base_failed"), (~failed & F.col("failed_rule").isNull()).alias("kept")
     )
 
 
