@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.session import checkpoint_dir
+from roastery.session import checkpoint_dir, shuffle_partitions
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -212,4 +212,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ddl = (
         "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string, payload binary"
     )
-    return index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(run, ddl)
+    # The index is small beside the records, so its size must not decide how many tasks unpack them.
+    tasks = shuffle_partitions(index.sparkSession)
+    return index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(run, ddl)
