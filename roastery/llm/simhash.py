@@ -197,11 +197,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs`` that stay: of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat a kept id are one document and collapse to a single row,
-    the one whose text sorts first.  A group whose ids are all NULL keeps one row.
+    NULL ids come last, and of rows with the same id the one whose text sorts
+    first stays.  Every group keeps exactly one row, also where groups share an
+    id or have none.
     """
-    grouped = near_duplicates(docs, shingle, radius)
-    kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    row = F.min_by(F.struct(*[F.col(c) for c in docs.columns]), F.coalesce("text", F.lit("")))
-    return stay.groupBy("doc_id").agg(row.alias("row")).select("row.*")
+    text = F.coalesce("text", F.lit(""))
+    # Ids may repeat or be NULL, so a document is known by its id and its text; only the digest of the text travels.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    grouped = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, radius)
+    first = grouped.where(F.col("doc_id.id").eqNullSafe(F.col("component_id.id")))
+    first = first.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
+    rows = docs.select(key.alias("key"), text.alias("order"), F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
+    return rows.join(first, "key").groupBy("group").agg(F.min_by("row", "order").alias("row")).select("row.*")

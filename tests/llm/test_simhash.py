@@ -100,3 +100,11 @@ def test_one_document_of_each_group_stays(spark, odd_docs):
 def test_null_ids_are_kept_once(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, "e f g h"), (None, "e f g h")], "doc_id bigint, text string")
     assert sorted(simhash.keep_one_per_group(docs).collect(), key=str) == [(4, "e f g h"), (None, "a b c d")]
+
+
+def test_groups_without_ids_or_with_the_same_id_keep_a_row_each(spark):
+    first, second, third, fourth = (prose(i, 40) for i in range(4))
+    rows = [(None, first), (None, second), (None, second), (7, third), (7, fourth), (8, fourth), (9, "b a"), (9, "B A")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    expected = [(None, first), (None, second), (7, third), (7, fourth), (9, "B A")]
+    assert sorted(simhash.keep_one_per_group(docs).collect(), key=str) == sorted(expected, key=str)
