@@ -76,13 +76,15 @@ class Profiles(NamedTuple):
 def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int = 5000, max_languages: int = 500) -> Profiles:
     """Profiles from ``text`` and ``lang`` of ``labelled``; rows with a NULL in either are left out.
 
-    Of a language with more than ``rows_per_language`` rows about that many are
-    drawn, by a hash of the text.  Only the ``max_languages`` languages with
-    most rows are learned.
+    Copies of a text count once.  Of a language with more than
+    ``rows_per_language`` different texts about that many are drawn, by a hash
+    of the text.  Only the ``max_languages`` languages with most rows are learned.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    shares = {r["lang"]: min(1.0, rows_per_language / r["count"]) for r in sizes}
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"))
+    sizes = copies.groupBy("lang").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_texts"))
+    largest = sizes.orderBy(F.desc("n_rows"), "lang").limit(max_languages).collect()
+    shares = {r["lang"]: min(1.0, rows_per_language / r["n_texts"]) for r in largest}
     if not shares:
         return Profiles([], np.empty(0, np.int64), np.empty((0, 0), np.int64), size)
 
@@ -98,7 +100,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int
                 )
 
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     ranked = (
         drawn.mapInArrow(count, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")

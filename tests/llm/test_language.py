@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from roastery.llm import language
+from tests.llm.conftest import prose
 
 
 def test_held_out_documents_are_recognised(spark, data_root):
@@ -37,3 +38,12 @@ def test_grams_count_letters_with_one_space_around():
         return "".join(chr(p) for p in (gram >> 42, gram >> 21 & 0x1FFFFF, gram & 0x1FFFFF) if p)
 
     assert sorted(map(spelled, language.grams(b"Ab, 9"))) == sorted(["a", "b", " a", "ab", "b ", " ab", "ab "])
+
+
+def test_copies_of_a_text_do_not_crowd_out_the_others(spark):
+    texts = [f"{prose(i, 30)} w{'x' * i}" for i in range(20)]
+    rows = [(t, "aa") for t in texts] + [(texts[0], "aa")] * 2000 + [("der hund und die katze", "de")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    learned, single = (language.learn_profiles(d, rows_per_language=25) for d in (docs, docs.distinct()))
+    assert learned.languages == ["aa", "de"]
+    assert learned.grams.tolist() == single.grams.tolist() and learned.places.tolist() == single.places.tolist()
