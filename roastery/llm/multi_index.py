@@ -3,8 +3,8 @@
 Vectors are cut into two halves, each half goes to the nearest of up to 64
 centroids, and the pair of centroids names a cell.  A query visits cells by the
 sum of its two half-distances, smallest first, with a heap, until they hold a
-given share of all entries; what it meets there is ranked by exact inner
-product.
+given share of all entries and enough for a full result; what it meets there is
+ranked by exact inner product.
 
 Entries and queries are dealt to blocks of bounded size and meet block by
 block.  A vector that occurs many times is kept only with as many of its
@@ -144,7 +144,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
     neither found nor searched for.  Rows that repeat an id and its vector are
     one; an id with several vectors is asked and found for each of them.
 
-    ``visit_share`` is the share of all entries that a query looks at.  Vectors
+    ``visit_share`` is the share of all entries that a query looks at, or more
+    where that would be too few to find ``k`` others.  Vectors
     without any structure need about a half for a recall of 0.9; where there
     are clusters, a few hundredths do.
     """
@@ -176,7 +177,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
     for r in entries.groupBy("first", "second").count().collect():  # at most 64 * 64 rows
         sizes[r["first"], r["second"]] = r["count"]
     queries = points.where(is_query).select(F.col("vec_id").cast("bigint").alias("query_id"), "embedding")
-    query_blocks = -(-queries.count() // BLOCK)
+    asked = queries.groupBy("query_id").count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
+    query_blocks = -(-(asked["all"] or 0) // BLOCK)
+    # A query doesn't find the vectors of its own id, so these come on top.
+    enough = max(visit_share * sizes.sum(), k + (asked["most"] or 0))
     n_shelves = -(-len(books.first) // SHELF)
     blocks = [int(-(-sizes[s * SHELF : (s + 1) * SHELF].sum() // BLOCK)) for s in range(n_shelves)]
 
@@ -187,7 +191,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
                 continue
             masks = np.zeros((len(batch), n_shelves * SHELF), np.int64)
             for i, query in enumerate(_matrix(batch["embedding"])):
-                masks[i, : len(sizes)] = visited(query, books, sizes, visit_share * sizes.sum()) @ powers
+                masks[i, : len(sizes)] = visited(query, books, sizes, enough) @ powers
             for shelf in range(n_shelves):
                 cells = masks[:, shelf * SHELF : (shelf + 1) * SHELF]
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel()), SHELF).cast(pa.list_(pa.int64()))

@@ -63,3 +63,12 @@ def test_few_vectors(spark):
     pair = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], schema)
     assert index.search(pair, F.col("vec_id") == 0).collect() == [(0, 1, 1, 1.0)]
     assert index.search(pair.limit(1), F.lit(True)).count() == 0
+
+
+def test_small_tables_give_full_results(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.normal(size=6).tolist()) for i in range(30)]
+    # One id has several vectors, none of which it may find itself.
+    rows += [(0, draw.normal(size=6).tolist()) for _ in range(4)]
+    found = index.search(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.lit(True), k=20)
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == {i: 20 for i in range(30)}
