@@ -98,3 +98,14 @@ def test_masks_stand_where_the_spans_are(spark):
 def test_digest_of_no_spans_is_that_of_empty_text(spark):
     row = spark.sql("SELECT 'nothing' AS text").select(F.sha2(scan.listed(scan.key_spans(F.col("text"))), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_harmless_words_elsewhere_in_a_path_hide_no_key(spark):
+    key = "kJ8s0Qz1Lm5Xv2Rt9Bw4"
+    found = [f"com/samples/{key}", f"{key}/example", f"0123456789/{key}", f"a/dummy/kJ8s0Qz1L/{key}/b"]
+    harmless = [f"com/example-{key}/a", f"{key}-sample/b1", "sample1/some-quite-long-path-of-words", "A/abcdefghijklmnopqrstuvwxyz0123456789+/"]
+    docs = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(found + harmless)], "doc_id bigint, text string")
+    spans = {r["doc_id"]: scan_text(r["f"]["random"]) for r in docs.select("doc_id", scan.find_secrets(F.col("text")).alias("f")).collect()}
+    assert spans == {i: [f"random_base64:4:{4 + len(t)}"] if t in found else [] for i, t in enumerate(found + harmless)}
+    masked = {r["doc_id"]: r["text"] for r in scan.mask_secrets(docs).collect()}
+    assert masked == {i: "see [SECRET] here" if t in found else f"see {t} here" for i, t in enumerate(found + harmless)}
