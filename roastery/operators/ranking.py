@@ -50,7 +50,9 @@ def rank_rows(
     n_parts = partitions or shuffle_partitions(spark)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
     pinned_at = scratch_path(spark, "ranking")
-    df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys).write.parquet(pinned_at)
+    # One file a task, whatever the session's limit on file sizes: positions are counted per task.
+    in_order = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    in_order.write.option("maxRecordsPerFile", 0).parquet(pinned_at)
     numbered = (
         spark.read.schema(df.schema)
         .parquet(pinned_at)
