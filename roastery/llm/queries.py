@@ -11,7 +11,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import language, mixing, multi_index, packing, passages, quality_rules, secret_scan, simhash, site_quality, warc
+from roastery.llm import (
+    language,
+    mixing,
+    multi_index,
+    packing,
+    passages,
+    quality_rules,
+    reputation,
+    secret_scan,
+    simhash,
+    site_quality,
+    warc,
+)
+from roastery.llm.reputation import UrlRule
 from roastery.session import scratch_path
 
 
@@ -21,6 +34,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+# Hosts and paths that are always blocked or allowed, whatever is known of their pages.
+URL_RULES = (
+    UrlRule("block", "net/"),
+    UrlRule("allow", "example.net/en/"),
+    UrlRule("block", "example.com/de/"),
+    UrlRule("allow", "org/fr/"),
+)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; profiles learn from three quarters of them, the rest is held out."""
     docs = read_table(spark, folder, "documents")
@@ -96,3 +118,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed, by rules and by how many poor pages its host has."""
+    pages = read_table(spark, folder, "pages")
+    return reputation.judge_urls(pages, reputation.is_poor_page(F.col("html")), URL_RULES)
