@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastery.llm.text import utf8
 from roastery.session import checkpoint_dir
 
 FAR = 2  # any distance above one
@@ -46,21 +45,28 @@ def letter_runs(text: str | None) -> bytes:
     return (text or "").encode("latin-1", "replace").translate(LETTERS)
 
 
-def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
+def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5, most_words: int = 100_000) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts of ``docs``.
 
     A word is a longest run of the letters A-Z, in either case, and U+00C0 to
     U+00FF.  Words of fewer than ``min_length`` characters or ``min_count``
-    occurrences are left out.  NULL texts have no words.
+    occurrences are left out.  NULL texts have no words.  A task adds up the
+    counts of about ``most_words`` words before it hands them on.
     """
 
+    def table(counts: Counter[bytes]) -> pa.RecordBatch:
+        words = pa.array([w.decode("latin-1") for w in counts], pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in utf8(batch["text"]):
-                counts.update(letter_runs(text and text.decode()).split())
-            found = [(w.decode("latin-1"), n) for w, n in counts.items() if len(w) >= min_length]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+            for text in batch["text"]:
+                counts.update(w for w in letter_runs(text.as_py()).split() if len(w) >= min_length)
+                if len(counts) >= most_words:
+                    yield table(counts)
+                    counts.clear()
+        yield table(counts)
 
     return docs.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
