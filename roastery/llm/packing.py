@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -25,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 END_ID = 0
 # How the vocabulary's makers split a text before merging bytes.
@@ -42,12 +44,26 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
+# From about a million characters on, white space in a row is too much for the split pattern's backtracking.
+LONG_SPACE = 100_000
+
+
+@cache
+def plain_bpe(path: str) -> Tokenizer:
+    """The same tokenizer in a slower library that takes any text, from the ``.json`` file beside ``path``."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(vocabulary: str, text: str | None) -> np.ndarray:
     """The ids of a whole text and the end id; NULL counts as empty."""
     text = text or ""
-    ids = tokenizer.encode(text, allowed_special="all") if "<|" in text else tokenizer.encode_ordinary(text)
-    ids.append(END_ID)
-    return np.array(ids, "<u4")
+    if len(text) >= LONG_SPACE and any(len(space) >= LONG_SPACE for space in re.findall(r"\s+", text)):
+        ids = plain_bpe(vocabulary).encode(text, add_special_tokens=False).ids
+    elif "<|" in text:
+        ids = byte_bpe(vocabulary).encode(text, allowed_special="all")
+    else:
+        ids = byte_bpe(vocabulary).encode_ordinary(text)
+    return np.array([*ids, END_ID], "<u4")
 
 
 class Room:
@@ -133,13 +149,14 @@ def pack_documents(
     little-endian 32-bit numbers and ``doc_tokens`` the document's number of
     ids with the end id.  ``vocabulary`` is a file of token ranks that every
     executor can open, by default ``byte_bpe_50k.tiktoken`` in the folder that
-    TOKENIZER_DIR names.  A NULL or empty text is its end id alone.  Rows with
+    TOKENIZER_DIR names; the same vocabulary for ``tokenizers`` lies beside it as
+    ``.json``.  A NULL or empty text is its end id alone.  Rows with
     equal ids are packed each on its own.  A group ends at ``group_docs``
     documents or ``group_tokens`` tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_bpe(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        ranks = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         sequence = TaskContext.get().partitionId() << 32
         names, ids, tokens = [], [], 0
 
@@ -158,7 +175,7 @@ def pack_documents(
         for batch in batches:
             for name, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 names.append(name)
-                ids.append(token_ids(tokenizer, text.as_py()))
+                ids.append(token_ids(ranks, text.as_py()))
                 tokens += len(ids[-1])
                 if len(ids) >= group_docs or tokens >= group_tokens:
                     yield packed()
@@ -168,10 +185,10 @@ def pack_documents(
 
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     # Sorting makes a task that runs again see its rows in the same order.
-    dealt = docs.select("doc_id", "text", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    dealt = docs.select("doc_id", "text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
     return (
         dealt.repartition("draw")
-        .sortWithinPartitions("draw", "doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("draw", "doc_id")
         .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
         .mapInArrow(run, ", ".join(f"`{c}` bigint" for c in columns))
     )

@@ -117,16 +117,20 @@ def rule_order(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_ro
 
 
 def judge(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, measures: Sequence[str] = (), sample_rows: int = 2000
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    measures: Sequence[str] = (),
+    sample_rows: int = 2000,
+    verdict: str = "failed_rule",
 ) -> DataFrame:
-    """``docs`` with ``failed_rule``, the name of the rule that rejected the row or NULL.
+    """``docs`` with the column ``verdict``, the name of the rule that rejected the row or NULL.
 
     ``measures`` names figures of :class:`Measures` to add as long columns;
     those are worked out for every row, rejected or not.  A NULL text counts
     as empty.  An input column named like a result is replaced.
     """
     ordered = rule_order(docs, rules, sample_rows)
-    kept = [f for f in docs.schema.fields if f.name not in {*measures, "failed_rule"}]
+    kept = [f for f in docs.schema.fields if f.name not in {*measures, verdict}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,14 +142,17 @@ def judge(
                     column.append(getattr(measured, name))
             yield pa.RecordBatch.from_arrays(
                 [batch[f.name] for f in kept] + [pa.array(c, pa.int64()) for c in figures] + [pa.array(verdicts, pa.string())],
-                [f.name for f in kept] + [*measures, "failed_rule"],
+                [f.name for f in kept] + [*measures, verdict],
             )
 
-    added = ", ".join([*(f"`{m}` bigint" for m in measures), "failed_rule string"])
+    added = ", ".join([*(f"`{m}` bigint" for m in measures), f"`{verdict}` string"])
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), added])
     return docs.mapInArrow(run, schema)
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, unchanged."""
-    return judge(docs, rules).where("failed_rule IS NULL").select(*docs.columns)
+    verdict = "failed_rule"
+    while verdict in docs.columns:
+        verdict += "_"
+    return judge(docs, rules, verdict=verdict).where(F.col(verdict).isNull()).select(*docs.columns)

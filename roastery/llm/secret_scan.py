@@ -5,7 +5,9 @@ every long string of one character class and the Shannon entropy of its
 characters is kept up to date from their counts: each step takes one character
 out and one in.  A string whose busiest window is random enough is reported.
 What the allow list knows as harmless is cut out first, together with the path
-segment it stands in, so a key further down the same path is still found.
+segment it stands in, so a key further down the same path is still found.  Each
+part between slashes, dashes and underscores is judged by itself: addresses,
+file paths and package names are made of short words, a key is not.
 
 All of it is built from Spark SQL functions.  No pattern matches a line break.
 """
@@ -168,14 +170,14 @@ def _long_enough(form: KeyFormat) -> Callable[[Column], Column]:
     return lambda m: F.char_length(F.regexp_extract(m["match"], form.pattern, form.group)) >= form.least
 
 
-def _random(kind: RandomString, harmless: str) -> Callable[[Column], Column]:
+def _random(kind: RandomString, between: str) -> Callable[[Column], Column]:
     # The alphabet has small letters only where case carries nothing.
     fold = F.lower if kind.alphabet == kind.alphabet.lower() else (lambda c: c)
 
     def is_random(piece: Column) -> Column:
         return piece.rlike(kind.pattern) & (window_entropy(fold(piece), kind.alphabet, kind.window) > kind.bits)
 
-    return lambda m: F.exists(F.split(m["match"], harmless, -1), is_random)
+    return lambda m: F.exists(F.split(m["match"], between, -1), is_random)
 
 
 def key_spans(text: Column, formats: Sequence[KeyFormat] = KEY_FORMATS) -> Column:
@@ -190,9 +192,9 @@ def key_spans(text: Column, formats: Sequence[KeyFormat] = KEY_FORMATS) -> Colum
 def random_spans(
     text: Column, first_order: int, strings: Sequence[RandomString] = RANDOM_STRINGS, allowed: Sequence[str] = ALLOWED
 ) -> Column:
-    """Spans of strings that are random outside the path segments in which a pattern of ``allowed`` matches."""
+    """Spans of strings with a random part outside the path segments in which a pattern of ``allowed`` matches."""
     # Matches start only where a segment does, which keeps the search linear in long strings.
-    harmless = rf"(?<![^/])[^/]*?(?:{'|'.join(f'(?:{p})' for p in allowed)})[^/]*+"
+    harmless = rf"(?<![^/])[^/]*?(?:{'|'.join(f'(?:{p})' for p in allowed)})[^/]*+|[/_-]"
     found = [
         _spans(F.filter(located(text, kind.pattern), _random(kind, harmless)), order, kind.kind)
         for order, kind in enumerate(strings, first_order)

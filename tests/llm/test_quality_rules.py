@@ -66,3 +66,8 @@ def test_prose_stays_and_junk_goes(spark, odd_docs):
     assert [r["doc_id"] for r in rules.keep_good(docs).collect()] == [1]
     assert rules.keep_good(odd_docs).schema == odd_docs.schema
     assert rules.keep_good(odd_docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_the_verdict_stay(spark):
+    docs = spark.createDataFrame([(1, prose(1, 200), "own", 7)], "doc_id bigint, text string, failed_rule string, n_words int")
+    assert rules.keep_good(docs).collect() == docs.collect()

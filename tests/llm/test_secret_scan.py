@@ -109,3 +109,19 @@ def test_harmless_words_elsewhere_in_a_path_hide_no_key(spark):
     assert spans == {i: [f"random_base64:4:{4 + len(t)}"] if t in found else [] for i, t in enumerate(found + harmless)}
     masked = {r["doc_id"]: r["text"] for r in scan.mask_secrets(docs).collect()}
     assert masked == {i: "see [SECRET] here" if t in found else f"see {t} here" for i, t in enumerate(found + harmless)}
+
+
+def test_ordinary_addresses_paths_and_names_stay(spark):
+    words = ["the-best-way-to-cook-rice", "report-final", "how_to_fix_a_bicycle_in_10_steps", "Quarterly-Results-2023", "top-100-songs-of-the-1990s"]
+    plain = [f"https://news.test/2023/05/{w}" for w in words] + [f"/home/ann/projects/2024/{w}.txt" for w in words]
+    plain += [f"http://www.shop.test/en/p/{i}/{w}/reviews?page={i}" for i, w in enumerate(words, 11)]
+    plain += [f"C:/Users/bob/Documents/{w}/v{i}/notes.md" for i, w in enumerate(words, 3)]
+    plain += [f"org/apache/commons/{name}-{i}.{i + 1}.jar" for i, name in enumerate(["lang3", "text", "io", "collections4", "math3"])]
+    plain += [f"{name}_{i}.{i}-{i}ubuntu{i}_amd64.deb" for i, name in enumerate(["libstdc++6", "python3-setuptools", "fonts-dejavu-core", "gcc-12-base"], 2)]
+    plain += [f"/usr/lib/python3/dist-packages/{name}/tests/test_{name}_v2.py" for name in ["numbers", "calendar", "networking", "translation"]]
+    plain += [f"s3://bucket-{i}/year=2024/month=0{i}/part-0000{i}-data" for i in range(1, 9)]
+    plain += [f"feature/JIRA-{100 * i}/make-the-import-job-{i}-times-faster" for i in range(1, 10)]
+    assert len(set(plain)) >= 50
+    docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(plain)], "doc_id bigint, text string")
+    masked = {r["doc_id"]: r["text"] for r in scan.mask_secrets(docs).collect()}
+    assert masked == {i: f"see {t} there" for i, t in enumerate(plain)}
