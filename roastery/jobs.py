@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from roastery.operators import quality, sampling
 from roastery.plans import (
+    buyer_summaries,
     cleaning,
     customer_reports,
+    dashboards,
     deliveries,
     forecast,
     history,
@@ -147,8 +149,15 @@ def filtered_daily_revenue(
     end: dt.date | None = FILTER_END,
     stores: Sequence[str] | None = FILTER_STORES,
     order_types: Sequence[str] | None = FILTER_ORDER_TYPES,
+    target: str | None = None,
 ) -> DataFrame:
-    return sales_reports.filtered_daily_revenue(_sales(spark, folder), start, end, stores, order_types)
+    """With a ``target`` that holds a built warehouse, its sales mart is read, and of that only the months asked for."""
+    if target:
+        months = {"first": start and f"{start:%Y-%m}", "last": end and f"{end:%Y-%m}"}
+        sales = TableStore(spark, target).read("flat_order_details", **months)
+    else:
+        sales = _sales(spark, folder)
+    return sales_reports.filtered_daily_revenue(sales, start, end, stores, order_types)
 
 
 def filtered_customer_report(
@@ -502,6 +511,25 @@ def daily_incremental_refresh(
     return warehouse.daily_incremental_refresh(recorded, _landing(spark, folder), store, as_of)
 
 
+def publish_dashboards(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Refresh all dashboard reports from the warehouse in ``target``, which is built first if there is none."""
+    store = _store(spark, folder, "dashboards", target)
+    if not store.exists("flat_customer_metrics"):
+        warehouse.refresh_warehouse(RawTables.read(spark, folder), store, as_of)
+    return dashboards.publish_dashboards(store)
+
+
+def approx_buyers_by_period(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Buyers over every span of months from the summaries in ``target``; only changed months are summarised anew."""
+    store = _store(spark, folder, "buyers", target)
+    if not store.exists("fact_order_details"):
+        warehouse.store_months(store, "fact_order_details", fact_order_details(spark, folder))
+    buyer_summaries.update_summaries(store)
+    return buyer_summaries.approx_buyers_by_period(store)
+
+
 def export_csv(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:

@@ -14,8 +14,10 @@ so the touched orders are: orders delivered, orders of delivered lines (the new
 order, and the old one as the previous fact records it), every order of a
 delivered customer and every order with a product or store that has changed
 since the last build.  The applied
-deliveries are recorded last, so a run stopped part-way is redone in full.  Fact and sales-mart rows of untouched orders are kept
-as stored; those of touched orders are rebuilt from the merged raw tables.
+deliveries are recorded last, so a run stopped part-way is redone in full.  The
+fact and the sales mart are stored by order month, and only months that hold a
+touched order are written again: rows of its other orders are kept as stored,
+those of touched orders are rebuilt from the merged raw tables.
 The customer mart depends on every buyer through the quintiles and is
 rebuilt from the refreshed fact, which is a per-customer aggregate and one
 distributed ranking.
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +52,19 @@ APPLIED_LOG = "applied_deliveries"
 APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
+MONTH = "order_month"
+
+
+def month_of(day: Column | str) -> Column:
+    """The part of the fact and the sales mart that a row of that order date belongs to."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("unknown"))
+
+
+def store_months(store: TableStore, name: str, df: DataFrame, months: list[str] | None = None) -> None:
+    """Store a table with ``order_date`` by month: all of it, or these ``months`` only."""
+    store.write_parts(name, df.withColumn(MONTH, month_of("order_date")), MONTH, months)
+
+
 def _row_counts(store: TableStore, names) -> DataFrame:
     spark = store.spark
     counts = None
@@ -64,7 +79,8 @@ def _row_counts(store: TableStore, names) -> DataFrame:
 def _store_marts(store: TableStore, as_of: dt.date) -> None:
     fact = store.read("fact_order_details")
     customers_dim = store.read("dim_customer")
-    store.write(
+    store_months(
+        store,
         "flat_order_details",
         marts.flat_order_details(
             fact, customers_dim, store.read("dim_order"), store.read("dim_product"), store.read("dim_store")
@@ -85,7 +101,8 @@ def refresh_warehouse(raw: RawTables, store: TableStore, as_of: dt.date) -> Data
     store.write("dim_store", star.dim_store(raw.stores))
     store.write("dim_order", star.dim_order(raw.orders))
     store.write("dim_date", star.dim_date(spark, as_of))
-    store.write(
+    store_months(
+        store,
         "fact_order_details",
         star.fact_order_details(
             raw.orders,
@@ -167,44 +184,48 @@ def daily_incremental_refresh(
         .unionByName(after.orders.join(new_stores, F.col("StoreId") == F.col("store_id"), "left_semi").select("OrderId"))
         .distinct()
     )
-    # Lines a delivery moved away from an order: the previous fact still holds
-    # them under their old order, whatever the raw tables say after a restart.
-    moved_from = (
-        store.read("fact_order_details")
-        .join(
-            latest["shop_order_details"].select(F.col("OrderDetailId").alias("order_detail_id")),
-            "order_detail_id",
-            "left_semi",
-        )
-        .select("order_key")
-    )
+    # Orders as last built, in both tables: a run that stopped between them leaves
+    # a line that moved to another order under its old one in the sales mart only.
+    fact_columns = ["order_key", "order_detail_id", month_of("order_date").alias(MONTH)]
+    sales_columns = [surrogate_key("order_id").alias("order_key"), *fact_columns[1:]]
+    built = store.read("fact_order_details").select(*fact_columns).unionByName(store.read("flat_order_details").select(*sales_columns))
+    delivered_lines = latest["shop_order_details"].select(F.col("OrderDetailId").alias("order_detail_id"))
+    moved_from = built.join(delivered_lines, "order_detail_id", "left_semi").select("order_key")
     touched_keys = (
         touched.select(surrogate_key("OrderId").alias("order_key")).unionByName(moved_from).distinct().cache()
     )
+    is_touched = surrogate_key("OrderId") == F.col("order_key")
+    touched_orders = after.orders.join(touched_keys, is_touched, "left_semi")
+    touched_lines = after.order_details.join(touched_keys, is_touched, "left_semi")
+    months_before = built.join(touched_keys, "order_key", "left_semi").select(MONTH)
+    months_now = touched_orders.select(month_of("OrderDate").alias(MONTH))
+    months = sorted(r[0] for r in months_before.unionByName(months_now).distinct().collect())  # as many as the history has
 
     store.write("dim_customer", star.dim_customer(after.customers))
     store.write("dim_order", star.dim_order(after.orders))
     customers_dim, orders_dim = store.read("dim_customer"), store.read("dim_order")
 
-    touched_orders = after.orders.join(touched, "OrderId", "left_semi")
-    touched_lines = after.order_details.join(touched, "OrderId", "left_semi")
     fresh_fact = star.fact_order_details(
         touched_orders, touched_lines, customers_dim, products_dim, stores_dim, orders_dim
     )
-    previous_fact = store.read("fact_order_details")
+    previous_fact = _of_months(store, "fact_order_details", months)
     kept_fact = previous_fact.join(touched_keys, "order_key", "left_anti").select(*previous_fact.columns)
-    store.write("fact_order_details", kept_fact.unionByName(fresh_fact))
+    if months:
+        store_months(store, "fact_order_details", kept_fact.unionByName(fresh_fact), months)
     _store_key_tests(store)
 
-    fact = store.read("fact_order_details")
-    touched_fact = fact.join(touched_keys, "order_key", "left_semi").select(*fact.columns)
-    fresh_sales = marts.flat_order_details(touched_fact, customers_dim, orders_dim, products_dim, stores_dim)
-    kept_sales = store.read("flat_order_details").join(
+    touched_fact = _of_months(store, "fact_order_details", months).join(touched_keys, "order_key", "left_semi")
+    fresh_sales = marts.flat_order_details(
+        touched_fact.select(*previous_fact.columns), customers_dim, orders_dim, products_dim, stores_dim
+    )
+    kept_sales = _of_months(store, "flat_order_details", months).join(
         touched_keys.select(F.col("order_key").alias("_k")),
         surrogate_key("order_id") == F.col("_k"),
         "left_anti",
     )
-    store.write("flat_order_details", kept_sales.unionByName(fresh_sales))
+    if months:
+        store_months(store, "flat_order_details", kept_sales.unionByName(fresh_sales), months)
+    fact = store.read("fact_order_details")
     store.write("flat_customer_metrics", marts.flat_customer_metrics(fact, customers_dim, as_of))
     # These tell the next run what has been dealt with, so they come last.
     store.write("dim_product", products_dim)
@@ -215,6 +236,12 @@ def daily_incremental_refresh(
     return _row_counts(store, BUILT_TABLES)
 
 
+def _of_months(store: TableStore, name: str, months: list[str]) -> DataFrame:
+    """The stored rows of these months; no file of another month between them is kept open by the date filter."""
+    span = {"first": months[0], "last": months[-1]} if months else {}
+    return store.read(name, **span).where(month_of("order_date").isin(months))
+
+
 def _changed(stored: DataFrame, current: DataFrame, id_col: str) -> DataFrame:
     """Ids of a dimension's rows that were added, removed or changed since the stored build."""
     return stored.exceptAll(current).unionByName(current.exceptAll(stored)).select(id_col).distinct()

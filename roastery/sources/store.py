@@ -9,6 +9,12 @@ restarted run writes a new one, so a restart ends with the same tables.
 Nothing is ever deleted; old snapshots stay readable until an operator
 removes them.
 
+A large table can be kept in parts, one for each value of a column such as the
+month.  A write then replaces only the parts it names and leaves the files of all
+others alone: new files go to ``<root>/<table>/<column>=<part>/version=<version>``
+and count once a note in ``<root>/<table>/_versions`` lists them.  The column is a
+partition column, so readers that want some parts only open no other files.
+
 Append-only logs work the same way: each entry is a committed folder under
 ``<root>/<log>/``, and an entry is identified by a caller-chosen name so that
 a replayed entry (for example a streaming micro-batch after a restart) can be
@@ -17,15 +23,28 @@ recognised and read once.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class Parts(NamedTuple):
+    """What a table in parts holds now: the newest version and the version of every part, None for an empty one."""
+
+    newest: str
+    column: str
+    schema: T.StructType
+    versions: dict[str, str | None]
+
+
 class TableStore:
     """Versioned tables under ``root``; missing tables fall back to ``base``.
 
@@ -61,16 +80,27 @@ class TableStore:
         versions = [v for v in self._committed_children(f"{self.root}/{name}") if v.startswith("v-")]
         return f"{self.root}/{name}/{versions[-1]}" if versions else None
 
+    def version(self, name: str) -> str | None:
+        """Name of the newest committed write of ``name``, if any; names sort by time."""
+        path, parts = self.snapshot_path(name), self._parts(name)
+        return max(filter(None, [path and path.rsplit("/", 1)[1], parts and parts.newest]), default=None)
+
     def exists(self, name: str) -> bool:
-        return self.snapshot_path(name) is not None
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        path = self.snapshot_path(name)
-        if path is None:
-            if self.base is None:
-                raise FileNotFoundError(f"table {name} has no committed snapshot under {self.root}")
-            path = f"{self.base}/{name}.parquet"
-        df = self.spark.read.parquet(path)
+        return self.version(name) is not None
+
+    def read(
+        self, name: str, schema: T.StructType | None = None, first: str | None = None, last: str | None = None
+    ) -> DataFrame:
+        """The table as last written; of a table in parts only those from ``first`` to ``last``, where given."""
+        path, parts = self.snapshot_path(name), self._parts(name)
+        if parts and (path is None or parts.newest > path.rsplit("/", 1)[1]):
+            df = self._read_parts(name, parts, first, last)
+        else:
+            if path is None:
+                if self.base is None:
+                    raise FileNotFoundError(f"table {name} has no committed snapshot under {self.root}")
+                path = f"{self.base}/{name}.parquet"
+            df = self.spark.read.parquet(path)
         if schema is not None:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
@@ -79,15 +109,69 @@ class TableStore:
         """A fresh folder for the next snapshot of ``name``; newer names sort later."""
         return f"{self.root}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, name: str, df: DataFrame) -> str:
         """Commit ``df`` as the new snapshot of ``name`` and return its folder."""
         path = self.new_snapshot_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return path
 
+    # Tables in parts
+    def write_parts(self, name: str, df: DataFrame, column: str, parts: Sequence[str] | None = None) -> str:
+        """Commit ``df`` as the new content of ``parts``, or of the whole table, and return the version.
+
+        ``column`` is a text column of ``df`` with the part of each row; readers
+        don't see it.  All rows of ``df`` belong to ``parts``; one of these without
+        rows is empty from now on.
+        """
+        root, version = f"{self.root}/{name}", self.new_snapshot_path(name).rsplit("/", 1)[1]
+        # Rows of a part lie together, in as many files as its size asks for.
+        together = df.withColumn("version", F.lit(version)).hint("rebalance", column)
+        together.write.mode("append").partitionBy(column, "version").parquet(root)
+        known = [c.partition("=")[2] for c in self._children(root) if c.startswith(f"{column}=")] if parts is None else parts
+        fs, _ = self._fs_path(root)
+        filled = {p: fs.exists(self._fs_path(f"{root}/{column}={p}/version={version}")[1]) for p in known}
+        note = {"column": column, "whole": parts is None, "parts": filled, "schema": df.drop(column).schema.json()}
+        _, draft = self._fs_path(f"{root}/_versions/draft-{version}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(note).encode()))
+        out.close()
+        fs.rename(draft, self._fs_path(f"{root}/_versions/{version}")[1])
+        return version
+
+    def part_versions(self, name: str) -> dict[str, str | None]:
+        """The version of every part of a table, None for an empty one; no parts if it isn't kept in any."""
+        parts = self._parts(name)
+        return parts.versions if parts else {}
+
+    def _parts(self, name: str) -> Parts | None:
+        folder = f"{self.root}/{name}/_versions"
+        fs, p = self._fs_path(folder)
+        notes = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+        found = None
+        for version in reversed([n for n in notes if n.startswith("v-")]):
+            stream = fs.open(self._fs_path(f"{folder}/{version}")[1])
+            note = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+            found = found or Parts(version, note["column"], T.StructType.fromJson(json.loads(note["schema"])), {})
+            for part, filled in note["parts"].items():
+                found.versions.setdefault(part, version if filled else None)
+            if note["whole"]:
+                break
+        return found
+
+    def _read_parts(self, name: str, parts: Parts, first: str | None, last: str | None) -> DataFrame:
+        root = f"{self.root}/{name}"
+        paths = [f"{root}/{parts.column}={part}/version={v}" for part, v in sorted(parts.versions.items()) if v]
+        if not paths:
+            return self.spark.createDataFrame([], parts.schema)
+        schema = T.StructType([*parts.schema.fields, T.StructField(parts.column, T.StringType()), T.StructField("version", T.StringType())])
+        df = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        if first is not None:
+            df = df.where(F.col(parts.column) >= first)
+        if last is not None:
+            df = df.where(F.col(parts.column) <= last)
+        return df.select(*parts.schema.names)
+
     # Append-only logs
     def append(self, log: str, entry: str, df: DataFrame) -> str:
         """Commit ``df`` as one attempt of log entry ``entry``."""
