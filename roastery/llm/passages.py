@@ -117,8 +117,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the stretches that ``passages`` lists; other texts stay as they are."""
     cuts = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("cuts"))
-    pieces = F.regexp_extract_all("text", F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
+    own = F.col("row.text")
+    pieces = F.regexp_extract_all(own, F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))
     numbered = F.transform(pieces, lambda word, i: F.struct(word.alias("word"), i.alias("i")))
     left = F.filter(numbered, lambda w: ~F.exists("cuts", lambda c: (c["start_word"] <= w["i"]) & (w["i"] < c["end_word"])))
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda w: w["word"]), ""))
-    return docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left").withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("cuts").isNull(), own).otherwise(F.array_join(F.transform(left, lambda w: w["word"]), ""))
+    joined = rows.join(cuts, F.col("row.doc_id") == F.col("cut_id"), "left")
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -51,6 +51,11 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _page_id(urn: str) -> int | None:
+    number = urn[len("<urn:page:") : -1]
+    return None if number == "None" else int(number)
+
+
 def parse(data: bytes) -> dict:
     """Page id, type, payload size and digest, reference and payload of one record."""
     head, _, rest = data.partition(b"\r\n\r\n")
@@ -63,11 +68,11 @@ def parse(data: bytes) -> dict:
     if kind == "response" and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     return {
-        "page_id": int(fields["WARC-Record-ID"][len("<urn:page:") : -1]),
+        "page_id": _page_id(fields["WARC-Record-ID"]),
         "payload_bytes": size,
         "payload_digest": digest,
         "record_type": kind,
-        "refers_to": int(refers_to[len("<urn:page:") : -1]) if refers_to else None,
+        "refers_to": _page_id(refers_to) if refers_to else None,
         "url": fields["WARC-Target-URI"],
         "payload": payload if kind == "response" else None,
     }
@@ -148,12 +153,13 @@ def write_bundles(
     ``folder`` is a new folder, as a URI that Spark and every executor can open.
     A NULL ``html`` is an empty payload, and empty payloads are equal like any
     others.  Rows that repeat an id are written each; those of the smallest id
-    are all responses.  A task that runs again writes new bundles; the index
+    are all responses.  A page with a NULL id keeps it; it refers to the page with
+    the smallest id, and none refers to it.  A task that runs again writes new bundles; the index
     names only those of the run that counted.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", body.alias("html"), F.sha2(body, 256).alias("content"))
-    revisits = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
+    revisits = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None

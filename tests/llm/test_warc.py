@@ -49,3 +49,11 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     folder = f"file://{tmp_path}/none"
     assert warc.read_records(warc.write_bundles(pages, folder), folder).count() == 0
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "same"), (5, "u", "same"), (None, "u", "own")], "page_id bigint, url string, html string")
+    folder = f"file://{tmp_path}/nameless"
+    found = warc.read_records(warc.write_bundles(pages, folder), folder)
+    expected = {(None, "revisit", 5), (5, "response", None), (None, "response", None)}
+    assert {tuple(r) for r in found.select("page_id", "record_type", "refers_to").collect()} == expected
