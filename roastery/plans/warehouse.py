@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -273,12 +273,12 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
     stops the export, and each export gets a ``target`` of its own.  Fields with
     a comma, quote or line break are quoted with inner quotes doubled, NULL is
     an empty field, dates are ``yyyy-MM-dd`` and decimals keep their scale.
-    Returns the rows written per table, counted by reading the export back.
+    Returns the rows written per table, counted while they are written.
     """
-    spark = store.spark
-    out = None
+    written = []
     for name in names:
-        df = store.read(name)
+        seen = Observation()
+        df = store.read(name).observe(seen, F.count(F.lit(1)).alias("rows"))
         path = f"{target.rstrip('/')}/{name}"
         (
             df.write.mode("errorifexists")
@@ -295,12 +295,8 @@ def export_csv(store: TableStore, target: str, names=BUILT_TABLES) -> DataFrame:
             .option("lineSep", "\n")
             .csv(path)
         )
-        back = read_csv_folder(spark, path, df.schema)
-        part = back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        written.append((name, seen.get["rows"]))
+    return store.spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
 # Read-side NULL marker: a control character that never occurs in the data,
