@@ -3,8 +3,9 @@
 A gear hash rolls over the text and ends a chunk at every word where its top
 bits are zero.  The hash depends on the last 16 bytes only, so words inserted
 or removed move no boundary but the nearest ones, and a passage falls into the
-same chunks wherever it stands.  Chunks are compared by digest; stretches of
-chunks that an earlier place has too are repeated passages.
+same chunks wherever it stands.  Chunks are compared by digest, a few in a row at a
+time, because in a large corpus nearly every single chunk has been seen before;
+stretches of chunks that an earlier place has too are repeated passages.
 """
 
 from __future__ import annotations
@@ -49,27 +50,41 @@ def chunks(text: bytes | None) -> tuple[np.ndarray, list[int]]:
     return starts, [digest(joined[a:b]) for a, b in zip(froms.tolist(), ends[last].tolist(), strict=True)]
 
 
-def document_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``words`` and ``digest`` of every chunk of every whole text."""
+def chunk_runs(starts: np.ndarray, digests: list[int], run_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """From each chunk, the fewest chunks in a row that have ``run_words`` words: first chunk, chunk behind the last, digest.
+
+    Chunks too near to the end of the text begin no run.
+    """
+    behind = np.searchsorted(starts, starts[:-1] + run_words)
+    behind = behind[behind < len(starts)]
+    joined = np.array(digests, np.uint64).tobytes()
+    digest = xxhash.xxh3_64_intdigest
+    return np.arange(len(behind)), behind, [digest(joined[8 * i : 8 * j]) for i, j in enumerate(behind.tolist())]
+
+
+def document_runs(docs: DataFrame, run_words: int) -> DataFrame:
+    """``doc_id``, ``start``, ``end`` and ``digest`` of every run of chunks of every whole text, and the ``words`` of its first chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [chunks(t) for t in utf8(batch["text"])]
-            if not any(d for _, d in found):
-                continue
-            counts = [len(d) for _, d in found]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), counts))),
-                    pa.array(np.concatenate([s[:-1] for s, _ in found]).astype(np.int32)),
-                    pa.array(np.concatenate([np.diff(s) for s, _ in found]).astype(np.int32)),
-                    pa.array(np.array([x for _, d in found for x in d], np.uint64).view(np.int64)),
-                ],
-                ["doc_id", "start", "words", "digest"],
-            )
+            rows, starts, ends, words, digests = [], [], [], [], []
+            for i, text in enumerate(utf8(batch["text"])):
+                at, own = chunks(text)
+                first, behind, found = chunk_runs(at, own, run_words)
+                rows.append(np.full(len(first), i))
+                starts.append(at[first])
+                ends.append(at[behind])
+                words.append(np.diff(at)[first])
+                digests += found
+            if digests:
+                numbers = [pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, ends, words)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(np.concatenate(rows))), *numbers, pa.array(np.array(digests, np.uint64).view(np.int64))],
+                    ["doc_id", "start", "end", "words", "digest"],
+                )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, start int, words int, digest bigint")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, start int, end int, words int, digest bigint")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
@@ -79,37 +94,38 @@ def repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     stretch, ``first_doc_id`` and ``first_word``, the earlier place with most of it.
     Earlier means a smaller id, or an earlier word of the same document; the
     first copy of a passage is never listed.  A stretch is ``min_words`` long or
-    longer, and half of ``min_words`` must follow each other at one earlier place,
-    so that common phrases in a row make no passage.  Up to a chunk at either
-    end of a passage may be missing.  Rows with a NULL id and texts without
-    words have no passages; rows that repeat an id and text count once.
+    longer, and each part of it belongs to half of ``min_words`` or more that
+    follow each other at one earlier place, so that common phrases in a row make
+    no passage.  Up to a chunk at either end of a passage may be missing.  Rows
+    with a NULL id and texts without words have no passages; rows that repeat an
+    id and text count once.  Texts that share an id are treated as one document,
+    where a passage at the same word of two of them is no repeat.
     """
     checkpoint_dir(docs.sparkSession)
-    found = document_chunks(docs.where("doc_id IS NOT NULL"))
+    found = document_runs(docs.where("doc_id IS NOT NULL"), -(-min_words // 2))
     place = F.struct("doc_id", "start")
     firsts = (
         found.groupBy(F.col("digest").alias("same"))
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first <> last")
-        # Once written, this side is dealt anew for the join, which can then split a chunk that stands everywhere.
+        # Once written, this side is dealt anew for the join, which can then split a run that stands everywhere.
         .checkpoint()
     )
     again = found.join(firsts, F.col("digest") == F.col("same")).where(place != F.col("first"))
     along = Window.partitionBy("doc_id").orderBy("start")
-    ended = F.lag(F.col("start") + F.col("words")).over(along)
     by_place = (
-        again.select("doc_id", "start", "words", "first")
+        again.select("doc_id", "start", "end", "words", "first")
         .distinct()
-        .withColumn("new", F.when(F.col("start") <= ended, 0).otherwise(1))
+        .withColumn("new", F.when(F.col("start") <= F.lag("end").over(along), 0).otherwise(1))
         .withColumn("stretch", F.sum("new").over(along))
         .groupBy("doc_id", "stretch", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.start") - F.col("start")).alias("shift"))
-        .agg(F.sum("words").alias("words"), F.min("start").alias("start"), F.max(F.col("start") + F.col("words")).alias("end"))
+        .agg(F.sum("words").alias("words"), F.min("start").alias("start"), F.max("end").alias("end"))
     )
     best = F.max(F.struct("words", -F.col("first_doc_id"), (F.col("start") + F.col("shift")).alias("at"), "first_doc_id"))
     return (
         by_place.groupBy("doc_id", "stretch")
         .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), best.alias("best"))
-        .where((F.col("end_word") - F.col("start_word") >= min_words) & (2 * F.col("best.words") >= min_words))
+        .where(F.col("end_word") - F.col("start_word") >= min_words)
         .select("doc_id", "start_word", "end_word", "best.first_doc_id", F.col("best.at").alias("first_word"))
     )
 
