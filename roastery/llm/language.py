@@ -54,10 +54,11 @@ def top_grams(text: bytes | None, size: int) -> np.ndarray:
 
 
 class Profiles(NamedTuple):
-    """``places[i, k]`` is the place of ``grams[i]`` in the profile of ``languages[k]``, or ``size`` if it has none."""
+    """``grams[i]`` has place ``places[i]`` in the profile of ``languages[owners[i]]``; ``grams`` is sorted and may repeat."""
 
     languages: list[str]
     grams: np.ndarray
+    owners: np.ndarray
     places: np.ndarray
     size: int
 
@@ -66,27 +67,27 @@ class Profiles(NamedTuple):
         own = top_grams(text, self.size)
         if not len(own) or not self.languages:
             return UNKNOWN, 0.0
-        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
-        places = np.where((self.grams[at] == own)[:, None], self.places[at], self.size)
-        apart = np.where(places < self.size, np.abs(places - np.arange(len(own))[:, None]), self.size).sum(axis=0)
-        best = int(apart.argmin())
-        return self.languages[best], float(1 - apart[best] / (self.size * len(own)))
+        low = np.searchsorted(self.grams, own)
+        many = np.searchsorted(self.grams, own, "right") - low
+        rank = np.repeat(np.arange(len(own)), many)
+        at = np.arange(len(rank)) + np.repeat(low - np.cumsum(many) + many, many)
+        # An n-gram that a profile lacks is out of place by ``size``; what the others fall short of that brings a language nearer.
+        nearer = np.bincount(self.owners[at], self.size - np.abs(self.places[at] - rank), len(self.languages))
+        best = int(nearer.argmax())
+        return self.languages[best], float(nearer[best] / (self.size * len(own)))
 
 
-def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int = 5000, max_languages: int = 500) -> Profiles:
+def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int = 5000) -> Profiles:
     """Profiles from ``text`` and ``lang`` of ``labelled``; rows with a NULL in either are left out.
 
     Copies of a text count once.  Of a language with more than
     ``rows_per_language`` different texts about that many are drawn, by a hash
-    of the text.  Only the ``max_languages`` languages with most rows are learned.
+    of the text.  Every language is learned; its profile takes ``size`` entries
+    of 24 bytes, so all languages that have an ISO 639 code fit in 80 MB.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    copies = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"))
-    sizes = copies.groupBy("lang").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_texts"))
-    largest = sizes.orderBy(F.desc("n_rows"), "lang").limit(max_languages).collect()
-    shares = {r["lang"]: min(1.0, rows_per_language / r["n_texts"]) for r in largest}
-    if not shares:
-        return Profiles([], np.empty(0, np.int64), np.empty((0, 0), np.int64), size)
+    texts = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = texts.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("n_texts"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,8 +100,13 @@ def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int
                     [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts)], ["lang", "gram", "n"]
                 )
 
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+    share = F.lit(rows_per_language) / F.col("n_texts")
+    drawn = (
+        labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of_lang"))  # a row for each language
+        .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        .select("text", "lang")
+        .distinct()
+    )
     ranked = (
         drawn.mapInArrow(count, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
@@ -108,13 +114,9 @@ def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1)
         .where(F.col("place") < size)
     )
-    rows = ranked.select("lang", "gram", "place").collect()  # at most max_languages * size
-    languages = sorted({r["lang"] for r in rows})
-    known = np.unique(np.array([r["gram"] for r in rows], np.int64))
-    places = np.full((len(known), len(languages)), size, np.int64)
-    for r in rows:
-        places[np.searchsorted(known, r["gram"]), languages.index(r["lang"])] = r["place"]
-    return Profiles(languages, known, places, size)
+    learned = ranked.select("lang", "gram", "place").orderBy("gram", "lang").toArrow()  # size rows a language
+    languages, owners = np.unique(np.array(learned["lang"].to_pylist(), object), return_inverse=True)
+    return Profiles(languages.tolist(), np.asarray(learned["gram"]), owners, np.asarray(learned["place"]), size)
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:

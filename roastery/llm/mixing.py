@@ -104,7 +104,8 @@ def mix_sources(
         # Equal for two NULL sources, so a join on it needs no second shuffle of the texts.
         F.struct("source").alias("key"),
         word_count(F.col("text")).alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        # The text counts too, so that rows without an id spread.
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
     ).withColumn("bucket", F.pmod(F.xxhash64("draw"), F.lit(BUCKETS)))
     # At most BUCKETS rows a source; all allocation below works on this table.
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")).checkpoint()

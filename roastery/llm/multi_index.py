@@ -40,14 +40,12 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that take part.
 
     Left out are vectors that are NULL, hold a NULL or non-finite component or
-    only zeros, and those of another length than most.
+    only zeros.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.select("vec_id", "embedding").where(
+    return vectors.select("vec_id", "embedding").where(
         F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
-    length = good.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return good.where(F.size("embedding") == (length["length"] if length else 0))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -70,11 +68,9 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
 
-def learn_codebooks(vectors: DataFrame, sample_rows: int = 20_000) -> Codebooks | None:
-    """Codebooks from the ``sample_rows`` usable vectors whose ids hash lowest; None if there is no vector."""
+def learn_codebooks(vectors: DataFrame, sample_rows: int = 20_000) -> Codebooks:
+    """Codebooks from the ``sample_rows`` vectors, all of one length, whose ids hash lowest."""
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()["embedding"]
-    if not len(drawn):
-        return None
     points = _matrix(drawn.combine_chunks())
     n = max(1, min(64, len(points) // 8))
     middle = points.shape[1] // 2
@@ -141,8 +137,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
     ``vectors`` has ``vec_id`` and ``embedding``; the result has ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the inner product, largest first
     and ties to the smaller id.  Vectors that :func:`usable` leaves out are
-    neither found nor searched for.  Rows that repeat an id and its vector are
-    one; an id with several vectors is asked and found for each of them.
+    neither found nor searched for.  Vectors of different lengths have no inner
+    product, so each length is searched on its own.  Rows that repeat an id and its
+    vector are one; an id with several vectors is asked and found for each of them.
 
     ``visit_share`` is the share of all entries that a query looks at, or more
     where that would be too few to find ``k`` others.  Vectors
@@ -150,12 +147,19 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
     are clusters, a few hundredths do.
     """
     checkpoint_dir(vectors.sparkSession)
-    points = usable(vectors).distinct().checkpoint()
-    schema = "query_id bigint, vec_id bigint, score double"
-    result = ["query_id", "rank", "vec_id", "score"]
+    points = usable(vectors).withColumn("is_query", is_query).distinct().checkpoint()
+    # Each model that made vectors has its length, so these are few.
+    lengths = [r[0] for r in points.where("is_query").select(F.size("embedding")).distinct().collect()]
+    met = vectors.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score double")
+    for length in sorted(lengths):
+        met = met.unionByName(_met(points.where(F.size("embedding") == length), k, visit_share, sample_rows))
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _met(points: DataFrame, k: int, visit_share: float, sample_rows: int) -> DataFrame:
+    """The best ``k`` entries that each query meets in each block, for ``points`` of one length."""
     books = learn_codebooks(points, sample_rows)
-    if books is None:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +180,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
     sizes = np.zeros((len(books.first), len(books.second)), np.int64)
     for r in entries.groupBy("first", "second").count().collect():  # at most 64 * 64 rows
         sizes[r["first"], r["second"]] = r["count"]
-    queries = points.where(is_query).select(F.col("vec_id").cast("bigint").alias("query_id"), "embedding")
+    queries = points.where("is_query").select(F.col("vec_id").cast("bigint").alias("query_id"), "embedding")
     asked = queries.groupBy("query_id").count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
     query_blocks = -(-(asked["all"] or 0) // BLOCK)
     # A query doesn't find the vectors of its own id, so these come on top.
@@ -215,10 +219,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, visit_share: float
         F.pmod(F.xxhash64("query_id"), F.lit(max(1, query_blocks))).cast("int").alias("query_block"),
     )
     keys = ["shelf", "entry_block", "query_block"]
-    met = (
+    return (
         dealt_entries.groupBy(*keys)
         .cogroup(dealt_queries.groupBy(*keys))
-        .applyInArrow(lambda e, q: _rank(e, q, k), schema)
+        .applyInArrow(lambda e, q: _rank(e, q, k), "query_id bigint, vec_id bigint, score double")
     )
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(*result)

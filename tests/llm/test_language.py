@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from roastery.llm import language
@@ -40,6 +44,30 @@ def test_grams_count_letters_with_one_space_around():
     assert sorted(map(spelled, language.grams(b"Ab, 9"))) == sorted(["a", "b", " a", "ab", "b ", " ab", "ab "])
 
 
+def test_nearest_profile_by_plain_distance_among_many_languages(spark):
+    # Made-up languages: each has words of its own alphabet of six letters.
+    def text(k: int, seed: int) -> str:
+        draw = random.Random(k)
+        letters, draw = draw.sample("abcdefghijklmnopqrstuvwxyz", 6), random.Random(seed)
+        return " ".join("".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(60))
+
+    rows = [(text(k, 1000 * k + i), f"l{k:03}") for k in range(600) for i in range(2)]
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "text string, lang string"), size=50)
+    assert profiles.languages == sorted({lang for _, lang in rows})
+
+    def ranked(texts: list[str]) -> list[int]:
+        counts = Counter(g for t in texts for g in language.grams(t.encode()).tolist())
+        return sorted(counts, key=lambda g: (-counts[g], g))[:50]
+
+    plain = {f"l{k:03}": ranked([t for t, _ in rows[2 * k : 2 * k + 2]]) for k in range(600)}
+    for k in range(0, 600, 40):
+        asked = text(k, -k - 1)
+        own = ranked([asked])
+        apart = {lang: sum(abs(p.index(g) - i) if g in p else 50 for i, g in enumerate(own)) for lang, p in plain.items()}
+        best = min(apart, key=lambda lang: (apart[lang], lang))
+        assert profiles.predict(asked.encode()) == (best, pytest.approx(1 - apart[best] / (50 * len(own))))
+
+
 def test_copies_of_a_text_do_not_crowd_out_the_others(spark):
     texts = [f"{prose(i, 30)} w{'x' * i}" for i in range(20)]
     rows = [(t, "aa") for t in texts] + [(texts[0], "aa")] * 2000 + [("der hund und die katze", "de")]

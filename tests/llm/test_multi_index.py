@@ -72,3 +72,15 @@ def test_small_tables_give_full_results(spark):
     rows += [(0, draw.normal(size=6).tolist()) for _ in range(4)]
     found = index.search(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.lit(True), k=20)
     assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == {i: 20 for i in range(30)}
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    draw = np.random.default_rng(5)
+    vectors = {i: draw.normal(size=(6, 1, 9)[i % 3]).tolist() for i in range(90)}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<float>")
+    found = {}
+    for r in index.search(rows, F.col("vec_id") < 30, k=5, visit_share=1.0).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for i in range(30):
+        alike = {j: v for j, v in vectors.items() if j % 3 == i % 3}
+        assert found[i] == [j for j, _ in plain_search(alike, [i], 5)[i]]
