@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # \z, unlike $, does not overlook a line end after the value.
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -35,8 +31,19 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of field texts, quotes removed; an empty field is empty text."""
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
+    """Array of field texts, quotes removed; an empty field is empty text.
+
+    A comma separates fields if an even number of quotes follows it.  The line is
+    cut at its quotes, so the work grows with its length only.
+    """
+
+    def mark(part: Column, quotes_behind: Column) -> Column:
+        return F.when(quotes_behind % 2 == 0, F.replace(part, F.lit(","), F.lit('",'))).otherwise(part)
+
+    # Behind each quote then stands a comma if it marks a separator, else an apostrophe.
+    from_end = F.transform(F.reverse(F.split(line, '"', -1)), mark)
+    fields = F.split(F.array_join(F.reverse(from_end), "\"'"), '",', -1)
+    return F.transform(fields, lambda field: unquote(F.replace(field, F.lit("\"'"), F.lit('"'))))
 
 
 def integer_problem(field: Column, type_: str) -> Column:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from roastery.functions.csv_text import split_fields
 from roastery.functions.keys import surrogate_key
 from roastery.functions.money import parse_discount_level, rounded_ratio
 
@@ -63,3 +64,24 @@ def test_surrogate_key_is_md5_of_digits(spark):
     assert got[0] == "c4ca4238a0b923820dcc509a6f75849b"
     assert got[1] == "cfcd208495d565ef66e7dff9f98764da"
     assert got[3] is None and len(set(got)) == 4
+
+
+def python_fields(line: str) -> list[str]:
+    cuts = [i for i, c in enumerate(line) if c == "," and line[i:].count('"') % 2 == 0]
+    fields = [line[a + 1 : b] for a, b in zip([-1, *cuts], [*cuts, len(line)], strict=True)]
+    return [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == f[-1] == '"' else f for f in fields]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=",\"'a\n\\", max_size=12), min_size=1, max_size=300))
+def test_csv_lines_split_at_commas_outside_quotes(spark, lines):
+    df = spark.createDataFrame([(i,) for i in lines], "line string")
+    assert [r[0] for r in df.select(split_fields(F.col("line"))).collect()] == [python_fields(i) for i in lines]
+
+
+def test_long_csv_lines_split(spark):
+    # Made-up lines with 100,000 fields, quoted fields and quotes in one field.
+    lines = [",".join(["7"] * 100_000), ",".join(['"a,b"'] * 100_000), '1,"' + '""' * 100_000 + '",2']
+    found = spark.createDataFrame([(i,) for i in lines], "line string").select(split_fields(F.col("line")).alias("f")).collect()
+    assert [len(r["f"]) for r in found] == [100_000, 100_000, 3]
+    assert set(found[1]["f"]) == {"a,b"} and found[2]["f"][1] == '"' * 100_000
