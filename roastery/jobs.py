@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roastery.operators import quality, sampling
 from roastery.plans import (
+    build_changes,
     buyer_summaries,
     cleaning,
     customer_reports,
@@ -28,6 +29,7 @@ from roastery.plans import (
     history,
     marts,
     orders,
+    promotions,
     sales_reports,
     star,
     till_exports,
@@ -307,6 +309,17 @@ def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return orders.product_pair_affinity(raw.orders, raw.order_details)
 
 
+def product_offers(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    pairs = orders.product_pair_affinity(raw.orders, raw.order_details)
+    return promotions.product_offers(raw.customers, raw.products, raw.orders, raw.order_details, pairs)
+
+
+def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables.read(spark, folder)
+    return promotions.price_change_effect(product_history(spark, folder), raw.orders, raw.order_details)
+
+
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables.read(spark, folder)
     return orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers)
@@ -511,6 +524,19 @@ def daily_incremental_refresh(
     return warehouse.daily_incremental_refresh(recorded, _landing(spark, folder), store, as_of)
 
 
+def compare_builds(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Build the warehouse without and with the deliveries, and store in ``target`` the rows that these alter."""
+    recorded = RawTables.read(spark, folder)
+    before, after = _store(spark, folder, "build-before"), _store(spark, folder, "build-after")
+    warehouse.refresh_warehouse(recorded, before, as_of)
+    for name, merged in warehouse.merged_raw(recorded, _landing(spark, folder)).by_name().items():
+        after.write(name, merged)
+    warehouse.refresh_warehouse(RawTables(*map(after.read, recorded.by_name())), after, as_of)
+    return build_changes.compare_builds(before, after, _store(spark, folder, "build-changes", target))
+
+
 def publish_dashboards(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
