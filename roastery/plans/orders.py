@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.money import parse_discount_level, round_money
-from roastery.operators.lookup import left_lookup
+from roastery.operators.lookup import left_lookup, shuffled
 from roastery.operators.ranking import sequence_numbers
 
 
 def _headed_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Distinct raw lines whose OrderId has a header row (a semi join: no fan-out)."""
-    headed = orders.select("OrderId").distinct()
-    return order_details.distinct().join(headed, "OrderId", "left_semi")
+    """Distinct raw lines whose OrderId has a header row (a semi join: no fan-out).
+
+    Copies are dropped where the join has put them: doing it while files are read
+    would hold all lines of a file in memory.
+    """
+    return order_details.join(shuffled(orders.select("OrderId")), "OrderId", "left_semi").distinct()
 
 
 def basket_size_distribution(orders: DataFrame, order_details: DataFrame) -> DataFrame:
@@ -81,12 +84,13 @@ def order_totals(
     cents before it is taken off, as a till does.
     """
     prices = products.select(F.col("ProductId"), F.col("Price"))
-    lines = left_lookup(order_details.distinct(), prices, "ProductId")
+    # Dealt by order first: copies and sums are then worked out for one share of the orders at a time.
+    lines = left_lookup(order_details.repartition("OrderId").distinct(), prices, "ProductId")
     line_sums = lines.groupBy("OrderId").agg(
         F.sum(F.coalesce(F.col("Quantity") * F.col("Price"), F.lit(0))).alias("line_total")
     )
-    heads = orders.groupBy("OrderId").agg(F.max("CustomerId").alias("CustomerId"))
-    priced = heads.join(line_sums, "OrderId", "left")
+    heads = orders.select("OrderId", "CustomerId").repartition("OrderId").groupBy("OrderId").agg(F.max("CustomerId").alias("CustomerId"))
+    priced = heads.join(shuffled(line_sums), "OrderId", "left")
     rates = customers.groupBy("CustomerId").agg(
         F.max(parse_discount_level("LevelOfDiscount")).alias("rate")
     )
@@ -130,7 +134,7 @@ def as_sold_order_details(
     """
     heads = orders.select(
         F.col("OrderId").alias("order_id"), F.col("OrderDate").alias("order_date"), F.col("CustomerId").alias("customer_id")
-    ).dropDuplicates(["order_id"])
+    ).repartition("order_id").dropDuplicates(["order_id"])
     lines = order_details.select(
         F.col("OrderDetailId").alias("order_detail_id"),
         F.col("OrderId").alias("order_id"),
@@ -138,7 +142,7 @@ def as_sold_order_details(
         F.col("Quantity").alias("quantity"),
     )
     # Copies of a line share its order, so they are dropped where the join has put them.
-    sold = lines.join(heads, "order_id").dropDuplicates(["order_id", "order_detail_id"])
+    sold = lines.join(shuffled(heads), "order_id").dropDuplicates(["order_id", "order_detail_id"])
     sold = left_lookup(sold, _versions(product_history, "product_id", "price"), "product_id", nulls_possible=False)
     sold = left_lookup(sold, _versions(level_history, "customer_id", "level_of_discount"), "customer_id")
     rate = F.coalesce(_in_force("level_of_discount_versions", "order_date"), F.lit(0)).cast("decimal(5,4)")

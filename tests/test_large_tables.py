@@ -64,3 +64,16 @@ def test_the_mart_is_the_same_from_the_fact_and_from_its_lines(raw):
     assert from_lines == from_fact
     # Two lines meet the doubled header three times and the doubled customer twice; one line comes twice, one once.
     assert sum(from_lines.values()) == 2 * 2**3 * 2**2 + 2 + 1
+
+
+def test_copies_of_lines_are_dropped_after_orders_are_dealt_out(raw):
+    built = [
+        orders.basket_size_distribution(raw.orders, raw.order_details),
+        orders.product_pair_affinity(raw.orders, raw.order_details),
+        orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers),
+    ]
+    for df in built:
+        lines = plan(df)
+        for i in [i for i, line in enumerate(lines) if "Scan " in line and "OrderId#" in line]:
+            above = next(k for k in range(i, 0, -1) if "Exchange" in lines[k])
+            assert not any("Aggregate" in line for line in lines[above:i])
