@@ -77,3 +77,9 @@ def test_copies_of_lines_are_dropped_after_orders_are_dealt_out(raw):
         for i in [i for i, line in enumerate(lines) if "Scan " in line and "OrderId#" in line]:
             above = next(k for k in range(i, 0, -1) if "Exchange" in lines[k])
             assert not any("Aggregate" in line for line in lines[above:i])
+
+
+def test_rankings_carry_only_what_is_asked_for(spark):
+    values = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "k int, v int, note string")
+    tiles = quantile_tiles(values, "k", {"t": ("v", False)}, tiles=2, carry=())
+    assert sorted(map(tuple, tiles.collect())) == [(1, 1), (2, 2)] and tiles.columns == ["k", "t"]
