@@ -83,3 +83,21 @@ def test_rankings_carry_only_what_is_asked_for(spark):
     values = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "k int, v int, note string")
     tiles = quantile_tiles(values, "k", {"t": ("v", False)}, tiles=2, carry=())
     assert sorted(map(tuple, tiles.collect())) == [(1, 1), (2, 2)] and tiles.columns == ["k", "t"]
+
+
+def test_streams_read_a_landing_table_of_several_files(spark, tmp_path):
+    """The deliveries are made up for the test."""
+    at = dt.datetime(2024, 5, 2, 3)
+    files = {
+        "Orders.csv": ["OrderId,OrderDate,OrderType,CustomerId,StoreId,SubTotal,TotalAmount,DiscountApplied,DiscountAmount",
+                       "1,2024-05-01,Takeaway,,1,3.00,3.00,false,0.00"],
+        "OrderDetails.csv": ["OrderDetailId,OrderId,ProductId,Quantity", "1,1,1,2"],
+    }
+    rows = [(1, name, n, line, at) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    landing = spark.createDataFrame(rows, "batch_id long, file_name string, line_no int, line string, delivered_at timestamp")
+    landing.repartition(2, "file_name").write.parquet(f"{tmp_path}/csv_landing.parquet")
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    board = jobs.stream_daily_store_revenue(spark, str(tmp_path)).collect()
+    assert [(r["store_id"], r["orders"], r["units"]) for r in board] == [(1, 1, 2)]
+    assert [r["OrderId"] for r in jobs.stream_ingest_landing(spark, str(tmp_path)).collect()] == [1]
