@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastery.operators.lookup import shuffled
+
 
 def product_offers(
     customers: DataFrame, products: DataFrame, orders: DataFrame, order_details: DataFrame, pairs: DataFrame, most: int = 3
@@ -17,7 +19,7 @@ def product_offers(
     Buyers of the same products get the same offers, which are worked out once.
     """
     members = customers.select("CustomerId").distinct()
-    heads = orders.select("OrderId", "CustomerId").distinct().join(members, "CustomerId", "left_semi")
+    heads = orders.select("OrderId", "CustomerId").distinct().join(shuffled(members), "CustomerId", "left_semi")
     bought = heads.join(order_details.select("OrderId", "ProductId").distinct(), "OrderId")
     baskets = bought.groupBy("CustomerId").agg(F.array_sort(F.collect_set("ProductId")).alias("bought"))
     swapped = pairs.select(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "together")
