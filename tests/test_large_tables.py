@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections import Counter
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from roastery.operators.lookup import estimated_bytes, left_lookup
 from roastery.operators.ranking import quantile_tiles
 from roastery.plans import marts, orders, star
 from roastery.sources.raw import RAW_SCHEMAS, RawTables
+from roastery.sources.store import TableStore
 
 
 @pytest.fixture
@@ -79,6 +81,24 @@ def test_copies_of_lines_are_dropped_after_orders_are_dealt_out(raw):
             assert not any("Aggregate" in line for line in lines[above:i])
 
 
+def test_shuffle_files_go_once_a_table_is_stored(spark, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    store, before = TableStore(spark, str(tmp_path)), shuffles()
+    days = spark.range(1000).selectExpr("id", "cast(id % 3 AS string) AS part")
+    store.write("counts", days.groupBy("part").count())
+    store.write_parts("days", days, "part")
+    for _ in range(50):
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert store.read("counts").count() == 3 and store.read("days").count() == 1000
+
+
 def test_rankings_carry_only_what_is_asked_for(spark):
     values = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "k int, v int, note string")
     tiles = quantile_tiles(values, "k", {"t": ("v", False)}, tiles=2, carry=())
