@@ -81,6 +81,20 @@ def test_copies_of_lines_are_dropped_after_orders_are_dealt_out(raw):
             assert not any("Aggregate" in line for line in lines[above:i])
 
 
+def test_shares_of_orders_are_not_merged(spark, raw):
+    prices = spark.createDataFrame([(1, None, Decimal(2)), (2, None, Decimal(3))], "product_id long, valid_from date, price decimal(10,2)")
+    levels = spark.createDataFrame([(1, None, Decimal("0.1"))], "customer_id long, valid_from date, level_of_discount decimal(5,4)")
+    built = [
+        (orders.basket_size_distribution(raw.orders, raw.order_details), 1),
+        (orders.order_totals(raw.orders, raw.order_details, raw.products, raw.customers), 2),
+        (orders.as_sold_order_details(raw.orders, raw.order_details, prices, levels), 2),
+    ]
+    for df, sides in built:
+        assert sum("REPARTITION_BY_NUM" in line for line in plan(df)) == sides
+    sold = {r["order_detail_id"]: (r["price"], r["total_amount"]) for r in built[2][0].collect()}
+    assert sold == {1: (3, Decimal("5.4")), 2: (2, Decimal("1.8")), 3: (3, 3), 4: (None, None)}
+
+
 def test_shuffle_files_go_once_a_table_is_stored(spark, tmp_path):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
