@@ -12,7 +12,7 @@ import pytest
 from roastery import jobs
 from roastery.operators.lookup import estimated_bytes, left_lookup
 from roastery.operators.ranking import quantile_tiles
-from roastery.plans import marts, orders, star
+from roastery.plans import customer_reports, marts, orders, star
 from roastery.sources.raw import RAW_SCHEMAS, RawTables
 from roastery.sources.store import TableStore
 
@@ -47,6 +47,29 @@ def test_a_small_file_of_many_ids_is_not_broadcast(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_buyers_are_never_broadcast(raw):
+    """The threshold is the session's own: tables this small would all be broadcast without a hint."""
+    built, day = star.star_schema(raw), dt.date(2024, 6, 1)
+    customers, fact = built["dim_customer"], built["fact_order_details"]
+    metrics = marts.flat_customer_metrics(fact, customers, day)
+    ids = customers.select("customer_id")
+    reports = {
+        "customer_key": [
+            metrics,
+            customer_reports.discount_level_breakdown(customers, metrics),
+            customer_reports.cohort_retention(customers, fact),
+            customer_reports.cohort_revenue(customers, fact),
+            customer_reports.first_purchase_lag(customers, fact),
+            customer_reports.filter_customers(metrics, ids, customers),
+        ],
+        "customer_id": [customer_reports.filter_customers(metrics, ids, customers)],
+    }
+    for key, dfs in reports.items():
+        for df in dfs:
+            joins = [line for line in plan(df) if "Join [" in line and f"Join [{key}#" in line]
+            assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_keys_are_made_after_the_last_shuffle(raw):
     built = star.star_schema(raw)
     dims = [built[f"dim_{name}"] for name in ("customer", "order", "product", "store")]
