@@ -136,6 +136,17 @@ def test_shuffle_files_go_once_a_table_is_stored(spark, tmp_path):
     assert store.read("counts").count() == 3 and store.read("days").count() == 1000
 
 
+def test_stored_keys_take_little_more_than_their_digits(spark, tmp_path):
+    """A digest of 32 hexadecimal digits holds 16 bytes."""
+    store, n = TableStore(spark, str(tmp_path)), 20_000
+    keys = spark.range(n).selectExpr("md5(string(id)) AS k", "'all' AS part").coalesce(1)
+    store.write("keys", keys)
+    store.write_parts("keys_in_parts", keys, "part")
+    store.append("keys_log", "1", keys)
+    for name in ("keys", "keys_in_parts", "keys_log"):
+        assert 16 * n < sum(f.stat().st_size for f in (tmp_path / name).rglob("*.parquet")) < 24 * n
+
+
 def test_rankings_carry_only_what_is_asked_for(spark):
     values = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "k int, v int, note string")
     tiles = quantile_tiles(values, "k", {"t": ("v", False)}, tiles=2, carry=())
