@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.dates import month_start, week_start
 from roastery.functions.money import round_money, rounded_ratio
+from roastery.session import pinned
 
 REVENUE = "decimal(38,2)"
 
@@ -274,16 +275,25 @@ def store_day_anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD)
 
 
 def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Orders and revenue per month and store in two states of the sales mart, and the change of revenue."""
-    sides = {"before": before, "after": after}
-    keys = ["order_date", "store_name", "order_id", "total_amount"]
-    tagged = [df.select(*keys, F.lit(side).alias("side")) for side, df in sides.items()]
-
-    def of(side: str, column: str) -> Column:
-        return F.when(F.col("side") == side, F.col(column))
+    """Orders and revenue per month and store in two states of the sales mart, and the change of revenue.
 
-    both = tagged[0].unionByName(tagged[1]).groupBy(month_start("order_date").alias("month"), "store_name").agg(
-        *[F.countDistinct(of(side, "order_id")).alias(f"orders_{side}") for side in sides],
-        *[F.coalesce(F.sum(of(side, "total_amount")), F.lit(0)).cast(REVENUE).alias(f"revenue_{side}") for side in sides],
+    Each state is summed up and stored on its own, so that Spark never has to plan and track both marts at once.
+    """
+    sides = {"before": before, "after": after}
+    measures = [f"{measure}_{side}" for side in sides for measure in ("orders", "revenue")]
+    both = None
+    for side, sales in sides.items():
+        own = sales.groupBy(month_start("order_date").alias("month"), "store_name").agg(
+            _orders().alias(f"orders_{side}"), _revenue(zero_if_empty=True).alias(f"revenue_{side}")
+        )
+        own = pinned(own, f"revenue-{side}")
+        both = own if both is None else both.unionByName(own, allowMissingColumns=True)
+    # A month and store has at most one row of each side.
+    merged = both.groupBy("month", "store_name").agg(*[F.coalesce(F.max(m), F.lit(0)).alias(m) for m in measures])
+    return merged.select(
+        "month",
+        "store_name",
+        *[F.col(f"orders_{side}").cast("bigint").alias(f"orders_{side}") for side in sides],
+        *[F.col(f"revenue_{side}").cast(REVENUE).alias(f"revenue_{side}") for side in sides],
+        (F.col("revenue_after") - F.col("revenue_before")).cast(REVENUE).alias("revenue_change"),
     )
-    return both.withColumn("revenue_change", (F.col("revenue_after") - F.col("revenue_before")).cast(REVENUE))

@@ -12,7 +12,7 @@ import pytest
 from roastery import jobs
 from roastery.operators.lookup import estimated_bytes, left_lookup
 from roastery.operators.ranking import quantile_tiles
-from roastery.plans import customer_reports, marts, orders, star
+from roastery.plans import customer_reports, marts, orders, sales_reports, star
 from roastery.sources.raw import RAW_SCHEMAS, RawTables
 from roastery.sources.store import TableStore
 
@@ -118,6 +118,16 @@ def test_shares_of_orders_are_not_merged(spark, raw):
     assert sold == {1: (3, Decimal("5.4")), 2: (2, Decimal("1.8")), 3: (3, 3), 4: (None, None)}
 
 
+def test_revenue_is_restated_from_one_mart_at_a_time(raw):
+    built = star.star_schema(raw)
+    dims = [built[f"dim_{name}"] for name in ("customer", "order", "product", "store")]
+    mart = marts.flat_order_details(built["sales_lines"], *dims)
+    changes = sales_reports.revenue_restatement(mart, mart.where("order_id <> 2"))
+    assert not any("Join" in line for line in plan(changes))
+    rows = {r["store_name"]: (r["orders_before"], r["orders_after"], r["revenue_change"]) for r in changes.collect()}
+    assert rows == {"Corner": (2, 2, 0), None: (1, 0, -6)}
+
+
 def test_shuffle_files_go_once_a_table_is_stored(spark, tmp_path):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
