@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from roastery.functions.money import parse_discount_level, round_money
 from roastery.operators.lookup import left_lookup, shuffled
 from roastery.operators.ranking import sequence_numbers
-from roastery.session import pinned, shuffle_partitions
+from roastery.session import pinned, shares
 
 
-def _dealt(df: DataFrame, order_id: str) -> DataFrame:
-    """Rows dealt out by order into exactly as many shares as the session sets.
+def _dealt(df: DataFrame, order_id: str, n: int) -> DataFrame:
+    """Rows dealt out by order into exactly ``n`` shares.
 
     Adaptive execution would merge shares until they look large enough as
     compressed bytes; sorted and rid of copies, these take many times the room.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), order_id)
+    return df.repartition(n, order_id)
 
 
 def _headed_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def _headed_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
     Copies are dropped where the join has put them: doing it while files are read
     would hold all lines of a file in memory.
     """
-    return order_details.join(shuffled(_dealt(orders.select("OrderId"), "OrderId")), "OrderId", "left_semi").distinct()
+    heads = _dealt(orders.select("OrderId"), "OrderId", shares(orders, order_details))
+    return order_details.join(shuffled(heads), "OrderId", "left_semi").distinct()
 
 
 def basket_size_distribution(orders: DataFrame, order_details: DataFrame) -> DataFrame:
@@ -95,11 +96,12 @@ def order_totals(
     """
     prices = products.select(F.col("ProductId"), F.col("Price"))
     # Dealt by order first: copies and sums are then worked out for one share of the orders at a time.
-    lines = left_lookup(_dealt(order_details, "OrderId").distinct(), prices, "ProductId")
+    n = shares(orders, order_details)
+    lines = left_lookup(_dealt(order_details, "OrderId", n).distinct(), prices, "ProductId")
     line_sums = lines.groupBy("OrderId").agg(
         F.sum(F.coalesce(F.col("Quantity") * F.col("Price"), F.lit(0))).alias("line_total")
     )
-    heads = _dealt(orders.select("OrderId", "CustomerId"), "OrderId").groupBy("OrderId").agg(F.max("CustomerId").alias("CustomerId"))
+    heads = _dealt(orders.select("OrderId", "CustomerId"), "OrderId", n).groupBy("OrderId").agg(F.max("CustomerId").alias("CustomerId"))
     priced = heads.join(shuffled(line_sums), "OrderId", "left")
     rates = customers.groupBy("CustomerId").agg(
         F.max(parse_discount_level("LevelOfDiscount")).alias("rate")
@@ -145,7 +147,8 @@ def as_sold_order_details(
     heads = orders.select(
         F.col("OrderId").alias("order_id"), F.col("OrderDate").alias("order_date"), F.col("CustomerId").alias("customer_id")
     )
-    heads = _dealt(heads, "order_id").dropDuplicates(["order_id"])
+    n = shares(orders, order_details)
+    heads = _dealt(heads, "order_id", n).dropDuplicates(["order_id"])
     lines = order_details.select(
         F.col("OrderDetailId").alias("order_detail_id"),
         F.col("OrderId").alias("order_id"),
@@ -153,7 +156,7 @@ def as_sold_order_details(
         F.col("Quantity").alias("quantity"),
     )
     # Copies of a line share its order, so they are dropped where the join has put them.
-    sold = _dealt(lines, "order_id").join(shuffled(heads), "order_id").dropDuplicates(["order_id", "order_detail_id"])
+    sold = _dealt(lines, "order_id", n).join(shuffled(heads), "order_id").dropDuplicates(["order_id", "order_detail_id"])
     # Few products sell most lines, which a join by product would gather; stored, their prices are seen to be small.
     prices = pinned(_versions(product_history, "product_id", "price"), "price-versions")
     sold = left_lookup(sold, prices, "product_id", nulls_possible=False)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from roastery import jobs
+from roastery import jobs, session
 from roastery.operators.lookup import estimated_bytes, left_lookup
 from roastery.operators.ranking import quantile_tiles
 from roastery.plans import customer_reports, marts, orders, sales_reports, star
@@ -118,6 +118,23 @@ def test_shares_of_orders_are_not_merged(spark, raw):
     assert sold == {1: (3, Decimal("5.4")), 2: (2, Decimal("1.8")), 3: (3, 3), 4: (None, None)}
 
 
+def test_larger_tables_are_dealt_into_more_shares(spark, raw, tmp_path, monkeypatch):
+    for name, df in raw.by_name().items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    stored = RawTables.read(spark, str(tmp_path))
+    assert session.shares(stored.orders, stored.order_details) == session.shuffle_partitions(spark)
+    monkeypatch.setattr(session, "SHARE_BYTES", 64)
+    n = session.shares(stored.orders, stored.order_details)
+    assert n > session.shuffle_partitions(spark)
+    built = [
+        orders.basket_size_distribution(stored.orders, stored.order_details),
+        orders.order_totals(stored.orders, stored.order_details, stored.products, stored.customers),
+    ]
+    for df in built:
+        by_order = [line for line in plan(df) if "hashpartitioning(order" in line.lower()]
+        assert len(by_order) >= 2 and all(f", {n})" in line for line in by_order)
+
+
 def test_revenue_is_restated_from_one_mart_at_a_time(raw):
     built = star.star_schema(raw)
     dims = [built[f"dim_{name}"] for name in ("customer", "order", "product", "store")]
