@@ -127,6 +127,7 @@ def test_larger_tables_are_dealt_into_more_shares(spark, raw, tmp_path, monkeypa
     n = session.shares(stored.orders, stored.order_details)
     assert n > session.shuffle_partitions(spark)
     built = [
+        star.star_schema(stored)["fact_order_details"],
         orders.basket_size_distribution(stored.orders, stored.order_details),
         orders.order_totals(stored.orders, stored.order_details, stored.products, stored.customers),
     ]
